@@ -9,14 +9,15 @@ quotes, spaces and a trailing carriage return are ordinary characters.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A 64-bit key: optional sign, then ASCII digits, nothing else.
-LONG_KEY_PATTERN = r"^[+-]?[0-9]+$"
+# A 64-bit key: optional sign, then ASCII digits, nothing else.  ``\z`` is the
+# very end: ``$`` would also match before a trailing carriage return.
+LONG_KEY_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def kv_fields(line: Column | str) -> Column:
     """Fields of a line: split at every comma, trailing empty fields dropped."""
     line = F.col(line) if isinstance(line, str) else line
-    stripped = F.regexp_replace(line, ",+$", "")
+    stripped = F.regexp_replace(line, ",+\\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, ",", -1)
     )
