@@ -19,6 +19,7 @@ from evenkeel.operators.salt import add_salt
 from evenkeel.plans import advice, merges, pairs
 from evenkeel.sources.kv import kv_scan, kv_scan_strict
 from evenkeel.sources.sink import read_snapshot, write_snapshot
+from tests.compare import rows_of
 from tests.conftest import data_root
 
 
@@ -210,7 +211,8 @@ def test_set_and_adaptive_parallelism(spark, sf001):
     lp = pairs.left_pairs(spark, sf001)
     out = part.set_parallelism(lp, 48, ["key"])
     assert out.rdd.getNumPartitions() == 48
-    assert out.groupBy("key").agg(F.countDistinct(F.spark_partition_id()).alias("p")).filter("p > 1").count() == 0
+    placed = out.withColumn("p", F.spark_partition_id())
+    assert placed.groupBy("key").agg(F.countDistinct("p").alias("np")).filter("np > 1").count() == 0
     ad = part.adaptive_parallelism(lp, "key", 1000, ["rec_id"])
     assert ad.rdd.getNumPartitions() == math.ceil(lp.count() / 1000)
     spread = ad.filter("key = 9500000").select(F.spark_partition_id()).distinct().count()
@@ -237,8 +239,9 @@ def test_incremental_merge_resumes(spark, sf001):
     want = lp.dropDuplicates(["rec_id"]).groupBy("key").agg(
         F.count(F.lit(1)).alias("n_records"), F.sum("amount_cents").alias("total_cents")
     )
+    expected = rows_of(want)
     for got in (once, twice):
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        assert rows_of(got.select(*want.columns)) == expected
 
 
 def test_advisor_and_task_balance(spark, sf001):
