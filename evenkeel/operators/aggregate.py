@@ -140,13 +140,13 @@ def recursive_salt_aggregate(
 ) -> DataFrame:
     """Aggregate per key with as many salts per key as its size needs.
 
-    Keys with at most ``max_group_rows`` rows are not salted.  A heavier key
-    (the null key included) starts with ``ceil(rows / max_group_rows)``
-    salts; while any first-stage group still holds more rows than the limit,
-    the salts of its key are doubled and the first stage is redone for that
-    key only.  The table of heavy keys has at most ``rows / max_group_rows``
-    entries, so it is sent whole to every task.  ``salt_by`` must tell apart
-    the rows of a key.
+    Keys with at most ``max_group_rows`` rows are not salted: their single
+    first-stage group is within the limit.  A heavier key (the null key
+    included) starts with ``ceil(rows / max_group_rows)`` salts; while one of
+    its first-stage groups still holds more rows than the limit, its salts
+    are doubled and its first stage is redone.  The table of heavy keys has
+    at most ``rows / max_group_rows`` entries, so it is sent whole to every
+    task.  ``salt_by`` must tell apart the rows of a key.
     """
     salt_by = salt_by or list(df.columns)
     # A null-safe join key: (is the key null, the key or a filler value).
@@ -156,19 +156,26 @@ def recursive_salt_aggregate(
         "__kv", F.coalesce(F.col(key), filler)
     )
     stage_aggs = list(aggs) + [Agg("rows", None, "__rows")]
-    counts = key_counts(kdf, jk, "__n")
-    salt_table = counts.filter(F.col("__n") > max_group_rows).select(
-        *jk, F.ceil(F.col("__n") / F.lit(max_group_rows)).cast("int").alias("__s")
-    ).checkpoint(eager=True)
+    salt_table = (
+        key_counts(kdf, jk, "__n")
+        .filter(F.col("__n") > max_group_rows)
+        .select(*jk, F.ceil(F.col("__n") / F.lit(max_group_rows)).cast("int").alias("__s"))
+        .checkpoint(eager=True)
+    )
     n_heavy = salt_table.count()
+    if n_heavy == 0:
+        return aggregate(df, [key], aggs)
     if n_heavy > DEFAULT_BROADCAST_ROWS:
         raise ValueError(f"{n_heavy} keys exceed {max_group_rows} rows; raise max_group_rows")
-    done = None
-    todo = kdf
+    heavy_keys = F.broadcast(salt_table.select(*jk))
+    light = kdf.join(heavy_keys, jk, "left_anti")
+    done = light.withColumn("__salt", F.lit(0)).groupBy(*jk, key, "__salt").agg(
+        *[p for a in stage_aggs for p in a.partial("__p_")]
+    )
+    todo = kdf.join(heavy_keys, jk, "left_semi")
     for round_no in range(max_rounds):
-        salted = todo.join(F.broadcast(salt_table), jk, "left")
-        n_salts = F.coalesce(F.col("__s"), F.lit(1))
-        salt = F.pmod(F.xxhash64(F.lit(round_no), *[F.col(c) for c in salt_by]), n_salts)
+        salted = todo.join(F.broadcast(salt_table), jk)
+        salt = F.pmod(F.xxhash64(F.lit(round_no), *[F.col(c) for c in salt_by]), F.col("__s"))
         partials = (
             salted.withColumn("__salt", salt.cast("int"))
             .groupBy(*jk, key, "__salt")
@@ -178,8 +185,7 @@ def recursive_salt_aggregate(
         over = partials.filter(F.col("__p___rows") > max_group_rows).select(*jk).distinct()
         over = over.join(salt_table, jk).select(*jk, (F.col("__s") * 2).alias("__s"))
         over = over.checkpoint(eager=True)
-        keep = partials.join(F.broadcast(over.select(*jk)), jk, "left_anti")
-        done = keep if done is None else done.unionByName(keep)
+        done = done.unionByName(partials.join(F.broadcast(over.select(*jk)), jk, "left_anti"))
         if over.isEmpty():
             break
         todo = todo.join(F.broadcast(over.select(*jk)), jk, "left_semi")

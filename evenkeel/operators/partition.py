@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evenkeel.functions.placement import PINNED_PARTITIONS, pinned_pid
-from evenkeel.functions.salt import hash_salt
 from evenkeel.operators.ordering import rank_rows
 from evenkeel.operators.profile import key_counts
 from evenkeel.session import partitions_for
@@ -60,19 +59,19 @@ def adaptive_parallelism(
 
     Rows of one key stay together, except a key holding more than
     ``target_rows`` rows, which is spread over ``ceil(its rows / target)``
-    hash salts.  Costs one counting pass; only the oversized keys (at most
-    ``rows / target_rows`` of them) are brought to the driver.
+    hash salts.  Costs one counting pass; the table of oversized keys has at
+    most ``rows / target_rows`` entries and is sent to every task.
     """
     salt_by = salt_by or list(df.columns)
     counts = key_counts(df, key, "__n").checkpoint(eager=True)
     rows = counts.agg(F.sum("__n")).first()[0] or 0
     n = partitions_for(rows, target_rows)
-    big = counts.filter((F.col("__n") > target_rows) & F.col(key).isNotNull()).collect()
-    salt = F.lit(0)
-    for r in big:
-        salts = partitions_for(r["__n"], target_rows)
-        salt = F.when(F.col(key) == F.lit(r[key]), hash_salt(salts, *salt_by)).otherwise(salt)
-    return df.repartition(n, F.col(key), salt)
+    big = counts.filter((F.col("__n") > target_rows) & F.col(key).isNotNull()).select(
+        key, F.ceil(F.col("__n") / F.lit(target_rows)).cast("int").alias("__s")
+    )
+    salted = df.join(F.broadcast(big), key, "left")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.coalesce(F.col("__s"), F.lit(1)))
+    return salted.repartition(n, F.col(key), salt).select(*df.columns)
 
 
 def _pairs_below(v: np.ndarray, loads: np.ndarray, c: np.ndarray) -> np.ndarray:
