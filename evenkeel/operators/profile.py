@@ -33,6 +33,18 @@ def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFra
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def hash_sample(df: DataFrame, fraction: float, by: list[str]) -> DataFrame:
+    """Keep the rows whose MD5 of the ``by`` columns falls below ``fraction``.
+
+    The same rows are kept on every run, whatever the partitioning, and any
+    engine that computes MD5 can reproduce the sample.  Rows equal in ``by``
+    are kept or dropped together.
+    """
+    text = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in by])
+    bucket = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    return df.filter(bucket < F.lit(int(fraction * 0x100000000)))
+
+
 def key_counts(df: DataFrame, keys: str | list[str], name: str = "n") -> DataFrame:
     """Rows per key; null keys form their own group (map-side combined)."""
     return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(name))

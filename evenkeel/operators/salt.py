@@ -28,16 +28,24 @@ def add_salt(
     by: list[str] | None = None,
     name: str | None = None,
     seed: int = 0,
+    mode: str = "hash",
 ) -> DataFrame:
-    """Add an INT salt in ``[0, n)`` hashed from the ``by`` columns.
-
-    ``by`` defaults to every column.  The salt depends only on the row's own
-    values: a rerun, a retried task or another input partitioning gives each
-    row the same salt, and equal rows share a salt.  ``by`` must vary within
-    a key for the salt to spread that key.
+    """Add an INT salt in ``[0, n)``.
+
+    ``mode="hash"`` (the default) hashes the ``by`` columns (every column by
+    default): a rerun, a retried task or another input partitioning gives
+    each row the same salt, and equal rows share a salt.  ``by`` must vary
+    within a key for the salt to spread that key.  ``mode="random"`` draws
+    the salt from a seeded uniform generator, which spreads even identical
+    rows but repeats only over the same input partitioning.
     """
-    by = by or list(df.columns)
-    return df.withColumn(name or free_name(df), hash_salt(n, *by, seed=seed))
+    if mode == "random":
+        salt = F.floor(F.rand(seed) * F.lit(n)).cast("int")
+    elif mode == "hash":
+        salt = hash_salt(n, *(by or list(df.columns)), seed=seed)
+    else:
+        raise ValueError(f"unknown salt mode: {mode}")
+    return df.withColumn(name or free_name(df), salt)
 
 
 def replicate(df: DataFrame, n: int, name: str | None = None) -> DataFrame:

@@ -77,6 +77,17 @@ def sampled_key_counts(spark: SparkSession, folder: str) -> DataFrame:
     return prof.key_counts(prof.sample_rows(left_pairs(spark, folder), 0.1), KEY)
 
 
+def unit_weight(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's key with the count 1, the input of a sum per key."""
+    return left_pairs(spark, folder).select(KEY, F.lit(1).cast("bigint").alias("n"))
+
+
+def sort_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per key with the count first, sorted by count descending, then key."""
+    counts = prof.key_counts(left_pairs(spark, folder), KEY)
+    return counts.select("n", KEY).orderBy(F.col("n").desc(), F.col(KEY).asc_nulls_last())
+
+
 def skew_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One-row summary of the key's skew."""
     return prof.skew_profile(left_pairs(spark, folder), KEY)

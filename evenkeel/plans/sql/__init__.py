@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL (DuckDB dialect) stating what some jobs return.
 
 Each file computes, over the project's tables registered as views under
 their own names, the exact result of the jobs that name it.  Salted, split

@@ -237,16 +237,17 @@ def lookup_join_stream(
     """Enrich each streamed record with its key's current right value.
 
     The current right table (highest version per key) is sent whole to
-    every task after a size check, so skewed keys cost nothing extra; the
-    enriched rows are appended per batch.
+    every task when its measured size allows, so skewed keys cost nothing
+    extra; otherwise each batch is joined by a shuffle.  The enriched rows
+    are appended per batch.
     """
     current = last_value_by_key(right, "key", "version", ["value"]).select(
         "key", F.col("version").alias("right_version"), F.col("value").alias("right_value")
     )
-    if not J.fits_broadcast(right.select("key", "version", "value")):
-        raise ValueError("the right table is too large to send to every task")
+    if J.fits_broadcast(right.select("key", "version", "value")):
+        current = F.broadcast(current)
     probe = records.select("key", "rec_id", F.col("value").alias("left_value"))
-    enriched = probe.join(F.broadcast(current), "key", "left").select(
+    enriched = probe.join(current, "key", "left").select(
         "key", "rec_id", "left_value", "right_version", "right_value"
     )
     q = _run(enriched.writeStream.outputMode("append").foreachBatch(_batch_sink(out_root)), checkpoint)

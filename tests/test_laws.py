@@ -261,3 +261,25 @@ def test_split_hot_cold_covers_input(spark, odd):
     assert hot.count() + cold.count() == lp.count()
     assert cold.filter("key IS NULL").count() == lp.filter("key IS NULL").count()
     assert Counter(r[0] for r in hot.select("key").collect()).keys() <= {9500000, 77}
+
+
+def test_sort_by_count_order(spark, sf001):
+    rows = pairs.sort_by_count(spark, sf001).collect()
+    keys = [(-r["n"], r["key"] is None, r["key"] or 0) for r in rows]
+    assert keys == sorted(keys)
+
+
+def test_hash_sample_is_repeatable(spark, sf001):
+    lp = pairs.left_pairs(spark, sf001)
+    a = prof.hash_sample(lp, 0.1, ["rec_id"])
+    b = prof.hash_sample(lp.repartition(7), 0.1, ["rec_id"])
+    assert sorted(r[0] for r in a.select("rec_id").collect()) == sorted(r[0] for r in b.select("rec_id").collect())
+    n, got = lp.count(), a.count()
+    assert abs(got - 0.1 * n) <= 5 * math.sqrt(0.09 * n) + 50
+
+
+def test_random_salt_mode_spreads_identical_rows(spark):
+    df = spark.createDataFrame([(1, "same")] * 2000, "key bigint, v string")
+    salted = add_salt(df, 10, mode="random", seed=3)
+    counts = [r[1] for r in salted.groupBy("salt").count().collect()]
+    assert len(counts) == 10 and min(counts) > 100
