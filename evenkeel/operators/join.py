@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.salt import hash_salt, salt_route
 from evenkeel.operators.aggregate import last_value_by_key
-from evenkeel.operators.profile import collect_hot_keys, split_hot_cold
+from evenkeel.operators.profile import collect_hot_key_sizes, split_hot_cold
 from evenkeel.operators.salt import replicate
 from evenkeel.session import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, shuffle_partitions
 
@@ -112,22 +112,30 @@ def split_skew_join(
     how: str = "inner",
     hot: list | None = None,
     k: int = 1,
-    salts: int = 100,
+    salts: int | None = 100,
     fraction: float = 0.1,
     seed: int = 17,
     salt_by: list[str] | None = None,
+    rows_per_task: int = 2_000_000,
 ) -> DataFrame:
     """Salt only the hot keys' rows; join the others plainly; append both.
 
     ``hot`` defaults to the ``k`` most frequent keys of a ``fraction`` sample
-    of ``left``, picked once.  The result equals the plain join whichever
-    keys are picked, also when a picked key is absent on the right or the
-    sample is empty.
+    of ``left``, picked once.  With ``salts`` None the salt count follows the
+    hottest key's estimated rows, ``rows_per_task`` per salt (at least one).
+    The result equals the plain join whichever keys are picked, also when a
+    picked key is absent on the right or the sample is empty.
     """
     if how not in SALTABLE_JOINS:
         raise ValueError(f"a split join cannot be a {how} join")
     if hot is None:
-        hot = collect_hot_keys(left, on, k, fraction, seed)
+        sized = collect_hot_key_sizes(left, on, k, fraction, seed)
+        hot = [key for key, _ in sized]
+        if salts is None:
+            top = max((rows for _, rows in sized), default=0)
+            salts = max(1, -(-top // rows_per_task))
+    if salts is None:
+        raise ValueError("give salts when the hot keys are given")
     if not hot:
         return left.join(right, on, how)
     lhot, lcold = split_hot_cold(left, on, hot)

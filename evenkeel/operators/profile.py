@@ -105,6 +105,14 @@ def collect_hot_keys(
     return [r[key] for r in top.orderBy("rank").collect()]
 
 
+def collect_hot_key_sizes(
+    df: DataFrame, key: str, k: int = 1, fraction: float = 0.1, seed: int = 17
+) -> list[tuple[object, int]]:
+    """The ``k`` hottest keys of a sample with their estimated rows (at most ``k``)."""
+    top = hot_keys(df, key, k, fraction, seed).orderBy("rank").collect()
+    return [(r[key], int(r["est_rows"])) for r in top]
+
+
 def key_is_in(key: str, values: list) -> Column:
     """Null-safe membership: a null key is never in the list."""
     if not values:

@@ -283,3 +283,13 @@ def test_random_salt_mode_spreads_identical_rows(spark):
     salted = add_salt(df, 10, mode="random", seed=3)
     counts = [r[1] for r in salted.groupBy("salt").count().collect()]
     assert len(counts) == 10 and min(counts) > 100
+
+
+def test_split_join_sizes_salts_from_the_sample(spark, sf001):
+    left = pairs.left_pairs(spark, sf001).select("key", "rec_id")
+    right = pairs.right_pairs(spark, sf001).select("key", "version")
+    plain = left.join(right, "key")
+    out = J.split_skew_join(left, right, "key", salts=None, rows_per_task=50, salt_by=["rec_id"])
+    hot = out.filter("key = 9500000").select(F.spark_partition_id().alias("t")).distinct().count()
+    assert hot >= 20
+    assert rows_of(out.select(*plain.columns)) == rows_of(plain)
