@@ -195,14 +195,34 @@ def recursive_salt_aggregate(
     return merge_partials(done, [key], aggs)
 
 
-def group_values(df: DataFrame, key: str, value: str) -> DataFrame:
+def group_values(
+    df: DataFrame,
+    key: str,
+    value: str,
+    salts: int | None = None,
+    salt_by: list[str] | None = None,
+) -> DataFrame:
     """All non-null values of each key in one ascending list, duplicates kept.
 
     ``n_rows`` counts every row, null values included.  A key's list is
-    necessarily built by one task, so no salting can split a hot key here.
+    necessarily built by one task.  With ``salts``, partial lists are sorted
+    per (key, salt) by many tasks first, so the final task only merges
+    ``salts`` sorted runs (the sort is adaptive to runs) instead of sorting
+    the hot key's values from scratch.
     """
-    return df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sort_array(F.collect_list(value)).alias("vals")
+    if not salts:
+        return df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.sort_array(F.collect_list(value)).alias("vals")
+        )
+    salt_by = salt_by or list(df.columns)
+    partial = (
+        df.withColumn("__salt", hash_salt(salts, *salt_by))
+        .groupBy(key, "__salt")
+        .agg(F.count(F.lit(1)).alias("__n"), F.sort_array(F.collect_list(value)).alias("__vals"))
+    )
+    return partial.groupBy(key).agg(
+        F.sum("__n").cast("bigint").alias("n_rows"),
+        F.sort_array(F.flatten(F.collect_list("__vals"))).alias("vals"),
     )
 
 

@@ -200,8 +200,8 @@ def recursive_salt_aggregate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Every key's non-null values in one sorted list."""
-    return agg.group_values(left_pairs(spark, folder), KEY, "value")
+    """Every key's non-null values in one sorted list; partial lists sorted over 10 salts."""
+    return agg.group_values(left_pairs(spark, folder), KEY, "value", salts=10, salt_by=["rec_id"])
 
 
 def last_value_by_key(spark: SparkSession, folder: str) -> DataFrame:

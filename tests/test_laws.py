@@ -293,3 +293,10 @@ def test_split_join_sizes_salts_from_the_sample(spark, sf001):
     hot = out.filter("key = 9500000").select(F.spark_partition_id().alias("t")).distinct().count()
     assert hot >= 20
     assert rows_of(out.select(*plain.columns)) == rows_of(plain)
+
+
+def test_group_values_same_with_and_without_salts(spark, odd):
+    lp = pairs.left_pairs(spark, odd)
+    plain = agg.group_values(lp, "key", "value")
+    salted = agg.group_values(lp, "key", "value", salts=7, salt_by=["rec_id"])
+    assert rows_of(salted) == rows_of(plain)
