@@ -6,6 +6,8 @@
   right row once per salt, and places every (key, salt) pair on a partition
   of its own, so one key's rows spread over ``n`` tasks.
 * :func:`split_skew_join` salts only the hot keys and joins the rest plainly.
+* :func:`sized_salted_join` gives each key as many salts as its row count
+  needs, in a single join.
 
 Each returns the rows of the plain join.  Joins are on column names; rename
 clashing non-key columns first.
@@ -105,6 +107,58 @@ def salted_join(
     return out
 
 
+def sized_salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    how: str = "inner",
+    rows_per_task: int = 2_000_000,
+    salt_by: list[str] | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """One join in which each key gets as many salts as its left rows need.
+
+    A counting pass over the left keys (map-side combined) finds the keys
+    with more than ``rows_per_task`` rows; such a key gets
+    ``ceil(rows / rows_per_task)`` salts, its left rows one salt each and its
+    right rows one copy per salt.  All other keys keep salt 0 and a single
+    copy.  Both sides are placed by ``pmod(hash(key) + salt, partitions)``
+    and joined without a further shuffle.  The heavy-key table has at most
+    ``rows / rows_per_task`` entries and is sent whole to every task.
+    """
+    if how not in SALTABLE_JOINS:
+        raise ValueError(f"a salted join cannot be a {how} join")
+    spark = left.sparkSession
+    parts = partitions or shuffle_partitions(spark)
+    salt = _free("salt", left, right)
+    pid = _free("pid", left, right)
+    n = _free("salts", left, right)
+    salt_by = salt_by or list(left.columns)
+    counts = left.filter(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("__rows"))
+    heavy = counts.filter(F.col("__rows") > rows_per_task).select(
+        on, F.ceil(F.col("__rows") / F.lit(rows_per_task)).cast("int").alias(n)
+    ).checkpoint(eager=True)
+    n_heavy = heavy.count()
+    if n_heavy > DEFAULT_BROADCAST_ROWS:
+        raise ValueError(f"{n_heavy} keys exceed {rows_per_task} rows; raise rows_per_task")
+    heavy = F.broadcast(heavy)
+    per_key = F.coalesce(F.col(n), F.lit(1))
+    lhs = left.join(heavy, on, "left").withColumn(
+        salt, F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), per_key).cast("int")
+    ).drop(n)
+    if how in ("left_semi", "left_anti"):
+        right = right.select(on).distinct()
+    rhs = right.join(heavy, on, "left").withColumn(
+        salt, F.explode(F.sequence(F.lit(0), per_key - 1))
+    ).drop(n)
+    lhs = lhs.withColumn(pid, salt_route([on], salt, parts)).repartitionById(parts, pid)
+    rhs = rhs.withColumn(pid, salt_route([on], salt, parts)).repartitionById(parts, pid)
+    out = lhs.join(rhs.hint("shuffle_hash"), [pid, on, salt], how).drop(pid, salt)
+    if how in ("left_semi", "left_anti"):
+        return out.select(*left.columns)
+    return out
+
+
 def split_skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -158,8 +212,8 @@ def broadcast_join(
 
     The size of ``size_of`` (default ``small``; pass the raw input when
     ``small`` is derived from it and never larger) is measured first.  Beyond
-    the limits the join falls back to :func:`split_skew_join`, which spreads
-    the hot keys of ``big`` instead.
+    the limits the join falls back to :func:`sized_salted_join`, which
+    spreads the heavy keys of ``big`` instead.
     """
     keys = _keys(on)
     if fits_broadcast(size_of if size_of is not None else small, max_rows, max_bytes):
@@ -167,7 +221,7 @@ def broadcast_join(
     elif len(keys) != 1:
         out = big.join(small, keys, how)
     else:
-        out = split_skew_join(big, small, keys[0], how)
+        out = sized_salted_join(big, small, keys[0], how)
     if how in ("left_semi", "left_anti"):
         return out.select(*big.columns)
     return out

@@ -293,6 +293,12 @@ def split_skew_join(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(*_JOIN_COLS)
 
 
+def sized_salted_join(spark: SparkSession, folder: str, rows_per_task: int = 500) -> DataFrame:
+    """Inner join where each key's salts follow its exact left row count."""
+    out = J.sized_salted_join(_left_side(spark, folder), _right_side(spark, folder), KEY, "inner", rows_per_task, ["rec_id"])
+    return out.select(*_JOIN_COLS)
+
+
 # -- placement ---------------------------------------------------------------
 
 

@@ -74,3 +74,20 @@ def test_ties_go_to_the_smaller_key(spark):
     assert [(r["rank"], r["key"], r["n"]) for r in prof.top_keys(df, "key", 2).collect()] == [(1, 3, 2), (2, 5, 2)]
     ranked = {r["key"]: r["rank"] for r in prof.key_frequency(df, "key").collect()}
     assert ranked == {None: 1, 3: 2, 5: 3, 9: 4}
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 40, 10**9])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_sized_salted_join_equals_plain(sides, rows_per_task, how):
+    left, right = sides
+    plain = left.join(right, "key", how)
+    got = J.sized_salted_join(left, right, "key", how, rows_per_task, ["rec_id"], partitions=16)
+    assert rows_of(got.select(*plain.columns)) == rows_of(plain)
+
+
+def test_broadcast_join_falls_back_when_too_big(sides):
+    left, right = sides
+    plain = left.join(right, "key", "left")
+    got = J.broadcast_join(left, right, "key", "left", max_rows=10)
+    assert "ShuffledHashJoin" in got._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(got.select(*plain.columns)) == rows_of(plain)
