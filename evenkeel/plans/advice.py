@@ -31,7 +31,8 @@ def advise_join(
     * adaptive: no key is heavier than ``SKEW_FACTOR`` fair task loads, so
       the plain join with adaptive skew handling is enough;
     * split: a few hot keys; salt them and join the rest plainly;
-    * salted: many hot keys; salt every key.
+    * salted: many hot keys; salt each in proportion to its rows
+      (:func:`evenkeel.operators.join.sized_salted_join`).
     """
     spark = left.sparkSession
     parts = partitions or shuffle_partitions(spark)
