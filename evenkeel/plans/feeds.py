@@ -36,12 +36,18 @@ def quarantine(rejects: DataFrame, out_root: str) -> DataFrame:
     return write_table(rejects, f"{out_root}/quarantine")
 
 
+def _out(spark: SparkSession, folder: str, name: str) -> str:
+    return job_dir(spark, input_tag(folder), name)
+
+
 # -- scans -------------------------------------------------------------------
 
 
 def typed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Good lines of both feeds with a BIGINT key."""
-    return kv_scan(kv_lines(spark, folder))[0].select(*_LINE_COLS, "key", "value")
+    """Good lines of both feeds with a BIGINT key; bad lines are quarantined."""
+    records, rejects = kv_scan(kv_lines(spark, folder))
+    quarantine(rejects.select(*_LINE_COLS, "line", "reason"), _out(spark, folder, "typed_scan"))
+    return records.select(*_LINE_COLS, "key", "value")
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,8 +56,10 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strict_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of exactly two fields, the key kept as text."""
-    return kv_scan_strict(kv_lines(spark, folder))[0].select(*_LINE_COLS, "key", "value")
+    """Lines of exactly two fields, the key kept as text; others are quarantined."""
+    records, rejects = kv_scan_strict(kv_lines(spark, folder))
+    quarantine(rejects.select(*_LINE_COLS, "line", "reason"), _out(spark, folder, "strict_scan"))
+    return records.select(*_LINE_COLS, "key", "value")
 
 
 # -- jobs on lines -----------------------------------------------------------
@@ -139,10 +147,6 @@ def sampled_split_join_job(lines: DataFrame, out_root: str, salts: int = 100) ->
 # -- the jobs on the kv_lines table ------------------------------------------
 
 
-def _out(spark: SparkSession, folder: str, name: str) -> str:
-    return job_dir(spark, input_tag(folder), name)
-
-
 def pinned_group_values(spark: SparkSession, folder: str) -> DataFrame:
     return pinned_group_values_job(_feed(kv_lines(spark, folder), "left"), _out(spark, folder, "pinned_group_values"))
 
