@@ -63,7 +63,7 @@ def advise_join(
 
 
 def task_balance(left: DataFrame, right: DataFrame, key: str, salts: int = 100) -> DataFrame:
-    """Rows handled by each join task under the plain and the salted joins.
+    """Rows handled by each join task under the plain, salted, split and sized joins.
 
     ``strategy``, ``task`` (the join's output partition), ``rows`` and
     ``hot_rows`` (rows of the hottest left key).  The plain join is planned
@@ -82,7 +82,43 @@ def task_balance(left: DataFrame, right: DataFrame, key: str, salts: int = 100)
 
     plain = left.hint("merge").join(right.hint("merge"), key)
     salted = J.salted_join(left, right, key, "inner", salts)
-    return tally(plain, "shuffle").unionByName(tally(salted, "salted"))
+    split = J.split_skew_join(left, right, key, "inner", hot=top, salts=salts)
+    fair = max(1, left.count() // shuffle_partitions(left.sparkSession))
+    sized = J.sized_salted_join(left, right, key, "inner", rows_per_task=fair)
+    return (
+        tally(plain, "shuffle")
+        .unionByName(tally(salted, "salted"))
+        .unionByName(tally(split, "split"))
+        .unionByName(tally(sized, "sized"))
+    )
+
+
+def layout_balance(df: DataFrame, key: str, salts: int = 100) -> DataFrame:
+    """Largest and mean partition under three layouts of ``df``.
+
+    By key into 12 and into 120 partitions (more partitions cannot split
+    one key), and by key and ``salts`` hash salts into 12.  Counts come from
+    the real partitions: ``layout``, ``partitions``, ``max_rows``,
+    ``mean_rows``, ``max_over_mean``.
+    """
+    from evenkeel.functions.salt import hash_salt
+
+    layouts = [
+        ("key", 12, df.repartition(12, key)),
+        ("key", 120, df.repartition(120, key)),
+        (f"key+{salts} salts", 12, df.repartition(12, F.col(key), hash_salt(salts, *df.columns))),
+    ]
+    out = None
+    for name, parts, placed in layouts:
+        sizes = placed.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n"))
+        row = sizes.agg(
+            F.lit(name).alias("layout"),
+            F.lit(parts).alias("partitions"),
+            F.max("n").alias("max_rows"),
+            (F.sum("n") / F.lit(parts)).cast("double").alias("mean_rows"),
+        ).withColumn("max_over_mean", F.col("max_rows") / F.col("mean_rows"))
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def _sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -97,6 +133,11 @@ def skew_remedy_advisor(spark: SparkSession, folder: str) -> DataFrame:
     return advise_join(left, right, "key")
 
 
+def key_layout_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest partition of left_pairs by key at 12 and 120 partitions, and salted."""
+    return layout_balance(read_table(spark, folder, "left_pairs"), "key")
+
+
 def join_task_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per join task for left_pairs with right_pairs, plain and salted."""
     left, right = _sides(spark, folder)

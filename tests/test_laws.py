@@ -300,3 +300,20 @@ def test_group_values_same_with_and_without_salts(spark, odd):
     plain = agg.group_values(lp, "key", "value")
     salted = agg.group_values(lp, "key", "value", salts=7, salt_by=["rec_id"])
     assert rows_of(salted) == rows_of(plain)
+
+
+def test_layout_balance_shows_salting_spreads(spark, sf001):
+    rows = {(r["layout"], r["partitions"]): r for r in advice.key_layout_balance(spark, sf001).collect()}
+    by_key = rows[("key", 12)]["max_rows"]
+    salted = rows[("key+100 salts", 12)]["max_rows"]
+    assert salted < by_key
+    assert rows[("key", 120)]["max_rows"] >= pairs.left_pairs(spark, sf001).filter("key = 9500000").count()
+
+
+def test_task_balance_strategies(spark, sf001):
+    bal = advice.join_task_balance(spark, sf001).collect()
+    totals = {}
+    for r in bal:
+        totals[r["strategy"]] = totals.get(r["strategy"], 0) + r["rows"]
+    assert set(totals) == {"shuffle", "salted", "split", "sized"}
+    assert len(set(totals.values())) == 1
