@@ -26,10 +26,11 @@ def pinned_pid(
     """INT partition id of a BIGINT key under the pinned rule."""
     key = F.col(key) if isinstance(key, str) else key
     last = base + step * (count - 1)
-    offset = key - F.lit(base)
-    pinned = key.between(base, last) & (F.pmod(offset, F.lit(step)) == 0)
+    # No arithmetic on keys outside the pinned range, so extreme 64-bit keys
+    # cannot overflow.
+    pinned = key.between(base, last) & (F.pmod(key, F.lit(step)) == F.lit(base % step))
     return (
         F.when(key.isNull(), F.lit(0))
-        .when(pinned, offset / F.lit(step))
+        .when(pinned, (key - F.lit(base)).cast("bigint") / F.lit(step))
         .otherwise(F.pmod(key, F.lit(partitions)))
     ).cast("int")

@@ -176,8 +176,10 @@ def test_tokens_and_kv_edge_cases(spark):
 
 
 def test_pinned_pid_rule(spark):
-    df = spark.createDataFrame([(-5,), (3000000000,), (9500084,), (9500096,), (None,), (9500000,)], "key bigint")
-    assert [r[0] for r in df.select(pinned_pid("key")).collect()] == [7, 0, 7, 8, 0, 0]
+    keys = [-5, 3000000000, 9500084, 9500096, None, 9500000, 9500012, -(2**63), 2**63 - 1]
+    df = spark.createDataFrame([(k,) for k in keys], "key bigint")
+    want = [7, 0, 7, 8, 0, 0, 1, (-(2**63)) % 12, (2**63 - 1) % 12]
+    assert [r[0] for r in df.select(pinned_pid("key")).collect()] == want
 
 
 def test_pinned_grouping_keeps_placement(spark, sf001):
