@@ -8,7 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark import cloudpickle
+
 from evenkeel.functions.placement import PINNED_PARTITIONS, pinned_pid
+from evenkeel.operators import greedy
+from evenkeel.operators.greedy import run_start_loads
 from evenkeel.operators.ordering import rank_rows
 from evenkeel.operators.profile import key_counts
 from evenkeel.session import partitions_for
@@ -74,56 +78,6 @@ def adaptive_parallelism(
     return salted.repartition(n, F.col(key), salt).select(*df.columns)
 
 
-def _pairs_below(v: np.ndarray, loads: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """How many pairs (L_p + t*c) are strictly below v, summed over p."""
-    d = v[:, None] - loads
-    return np.where(d > 0, (d - 1) // c[:, None] + 1, 0).sum(axis=1)
-
-
-def _pick(j: np.ndarray, c: np.ndarray, loads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For run start loads and item size c, the j-th (0-based) greedy pick.
-
-    Items of equal size go, one after another, to the lightest partition
-    (ties to the lowest id); the j-th item lands on the j-th smallest pair
-    (L_p + t*c, p).  Returns the partition and the pair's value.
-    """
-    lo = loads.min(axis=1)
-    hi = lo + (j + 1) * c
-    while True:
-        active = lo < hi
-        if not active.any():
-            break
-        mid = (lo + hi) // 2
-        enough = _pairs_below(mid + 1, loads, c) > j
-        hi = np.where(active & enough, mid, hi)
-        lo = np.where(active & ~enough, mid + 1, lo)
-    v = lo
-    r = j - _pairs_below(v, loads, c)
-    d = v[:, None] - loads
-    at_v = (d >= 0) & (d % c[:, None] == 0)
-    order = np.cumsum(at_v, axis=1)
-    pid = np.argmax(at_v & (order == (r + 1)[:, None]), axis=1)
-    return pid, v
-
-
-def _run_start_loads(runs: list[tuple[int, int]], partitions: int) -> tuple[list, np.ndarray]:
-    """Loads before each run of equal counts, and the final loads."""
-    loads = np.zeros(partitions, dtype=np.int64)
-    starts = []
-    for c, m in runs:
-        starts.append(loads.copy())
-        cc = np.array([c], dtype=np.int64)
-        L = loads[None, :]
-        last = np.array([m - 1], dtype=np.int64)
-        pid, v = _pick(last, cc, L)
-        d = v[0] - loads
-        below = np.where(d > 0, (d - 1) // c + 1, 0)
-        at_v = (d >= 0) & (d % c == 0)
-        ties = np.cumsum(at_v) <= np.cumsum(at_v)[pid[0]]
-        loads = loads + (below + (at_v & ties)) * c
-    return starts, loads
-
-
 def balanced_key_placement(df: DataFrame, key: str, partitions: int = 12) -> DataFrame:
     """Assign whole keys to partitions greedily by row count.
 
@@ -141,7 +95,7 @@ def balanced_key_placement(df: DataFrame, key: str, partitions: int = 12) -> Dat
     ranked = rank_rows(counts, [F.col("n").desc(), F.col(key).asc()], "__g")
     run_sizes = counts.groupBy("n").agg(F.count(F.lit(1)).alias("m")).orderBy(F.col("n").desc())
     runs = [(int(r["n"]), int(r["m"])) for r in run_sizes.collect()]
-    starts, final = _run_start_loads(runs, partitions)
+    starts, final = run_start_loads(runs, partitions)
     first = 1
     run_rows = []
     for (c, m), start in zip(runs, starts):
@@ -151,10 +105,13 @@ def balanced_key_placement(df: DataFrame, key: str, partitions: int = 12) -> Dat
         run_rows, "n bigint, __first bigint, __loads array<bigint>"
     )
 
+    # Ship the arithmetic with the UDF, so workers need not import this package.
+    cloudpickle.register_pickle_by_value(greedy)
+
     @F.pandas_udf(T.IntegerType())
     def place(j: pd.Series, c: pd.Series, loads: pd.Series) -> pd.Series:
         L = np.stack(loads.to_numpy()).astype(np.int64)
-        pid, _ = _pick(j.to_numpy(np.int64), c.to_numpy(np.int64), L)
+        pid, _ = greedy.pick(j.to_numpy(np.int64), c.to_numpy(np.int64), L)
         return pd.Series(pid.astype(np.int32))
 
     # One row per distinct count: bounded by sqrt(2 * rows).
