@@ -54,3 +54,22 @@ def kv_scan_strict(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame,
     )
     rejects = parsed.filter(~good).select(*keep, line_col, F.lit("field_count").alias("reason"))
     return records, rejects
+
+
+def read_pairs(
+    spark, paths: str | list[str], key_type: str = "long"
+) -> tuple[DataFrame, DataFrame]:
+    """Read headerless ``key,value`` files (plain, gzip or bzip2).
+
+    ``key_type="long"`` applies the typed reading, ``"string"`` the strict
+    one.  Returns ``(records, rejects)``, each with the source ``file_path``
+    and ``line_no``.
+    """
+    from evenkeel.sources.text import read_text_files
+
+    lines = read_text_files(spark, paths)
+    if key_type == "long":
+        return kv_scan(lines)
+    if key_type == "string":
+        return kv_scan_strict(lines)
+    raise ValueError(f"key_type must be 'long' or 'string', not {key_type!r}")

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from evenkeel.functions.text import split_tokens
-from evenkeel.sources.kv import kv_scan, kv_scan_strict
+from evenkeel.sources.kv import kv_scan, kv_scan_strict, read_pairs
 from evenkeel.sources.text import read_text_files
 
 
@@ -121,3 +121,16 @@ def java_split_commas(line: str) -> list[str]:
     while fields and fields[-1] == "":
         fields.pop()
     return fields
+
+
+def test_read_pairs_from_files(spark):
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # Made-up key,value lines, two of them bad.
+    (folder / "a.csv").write_text("1,x\n2,y,z\nk,v\n3,\n")
+    (folder / "b.csv.gz").write_bytes(gzip.compress(b"-4,w\n+5,q\n"))
+    records, rejects = read_pairs(spark, str(folder))
+    got = sorted((Path(r["file_path"]).name, r["line_no"], r["key"], r["value"]) for r in records.collect())
+    assert got == [("a.csv", 1, 1, "x"), ("a.csv", 2, 2, "y"), ("b.csv.gz", 1, -4, "w"), ("b.csv.gz", 2, 5, "q")]
+    assert sorted((r["line_no"], r["reason"]) for r in rejects.collect()) == [(3, "bad_key"), (4, "missing_value")]
+    strict, _ = read_pairs(spark, str(folder), key_type="string")
+    assert sorted(r["key"] for r in strict.collect()) == ["+5", "-4", "1", "k"]
