@@ -99,9 +99,10 @@ def salted_join(
     rhs = replicate(right, salts, salt)
     lhs = lhs.withColumn(pid, salt_route(keys, salt, parts)).repartitionById(parts, pid)
     rhs = rhs.withColumn(pid, salt_route(keys, salt, parts)).repartitionById(parts, pid)
-    # Join inside the placed partitions, building on the right's small share
-    # of each; a broadcast would leave the left side's placement unused.
-    out = lhs.join(rhs.hint("shuffle_hash"), [pid, *keys, salt], how).drop(pid, salt)
+    # Join inside the placed partitions with a sort-merge join, which spills
+    # when a partition's share is large; a broadcast would leave the left
+    # side's placement unused.
+    out = lhs.join(rhs.hint("merge"), [pid, *keys, salt], how).drop(pid, salt)
     if how in ("left_semi", "left_anti"):
         return out.select(*left.columns)
     return out
@@ -153,7 +154,7 @@ def sized_salted_join(
     ).drop(n)
     lhs = lhs.withColumn(pid, salt_route([on], salt, parts)).repartitionById(parts, pid)
     rhs = rhs.withColumn(pid, salt_route([on], salt, parts)).repartitionById(parts, pid)
-    out = lhs.join(rhs.hint("shuffle_hash"), [pid, on, salt], how).drop(pid, salt)
+    out = lhs.join(rhs.hint("merge"), [pid, on, salt], how).drop(pid, salt)
     if how in ("left_semi", "left_anti"):
         return out.select(*left.columns)
     return out

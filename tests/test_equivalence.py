@@ -89,5 +89,5 @@ def test_broadcast_join_falls_back_when_too_big(sides):
     left, right = sides
     plain = left.join(right, "key", "left")
     got = J.broadcast_join(left, right, "key", "left", max_rows=10)
-    assert "ShuffledHashJoin" in got._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in got._jdf.queryExecution().executedPlan().toString()
     assert rows_of(got.select(*plain.columns)) == rows_of(plain)
