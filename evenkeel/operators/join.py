@@ -61,6 +61,23 @@ def fits_broadcast(
     return rows <= max_rows and size <= max_bytes
 
 
+# Largest right-side share of one placed partition that is held in memory.
+HASH_SHARE_BYTES = 64 * 1024 * 1024
+
+
+def _placed_join_hint(right: DataFrame, copies: int, partitions: int) -> str:
+    """Join strategy inside co-placed partitions, from the measured right side.
+
+    Each partition receives about ``bytes * copies / partitions`` of the
+    right side.  A small share is hashed in memory (no sort of the skewed
+    left side); a large one goes to a sort-merge join, which spills.  Never a
+    broadcast, which would leave the left side's placement unused.
+    """
+    _, size = estimate_size(right)
+    share = size * min(copies, partitions) / partitions
+    return "shuffle_hash" if share <= HASH_SHARE_BYTES else "merge"
+
+
 def shuffle_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """The plain equi-join; null keys never match."""
     return left.join(right, _keys(on), how)
@@ -99,10 +116,8 @@ def salted_join(
     rhs = replicate(right, salts, salt)
     lhs = lhs.withColumn(pid, salt_route(keys, salt, parts)).repartitionById(parts, pid)
     rhs = rhs.withColumn(pid, salt_route(keys, salt, parts)).repartitionById(parts, pid)
-    # Join inside the placed partitions with a sort-merge join, which spills
-    # when a partition's share is large; a broadcast would leave the left
-    # side's placement unused.
-    out = lhs.join(rhs.hint("merge"), [pid, *keys, salt], how).drop(pid, salt)
+    out = lhs.join(rhs.hint(_placed_join_hint(right, salts, parts)), [pid, *keys, salt], how)
+    out = out.drop(pid, salt)
     if how in ("left_semi", "left_anti"):
         return out.select(*left.columns)
     return out

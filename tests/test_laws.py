@@ -319,3 +319,13 @@ def test_task_balance_strategies(spark, sf001):
         totals[r["strategy"]] = totals.get(r["strategy"], 0) + r["rows"]
     assert set(totals) == {"shuffle", "salted", "split", "sized"}
     assert len(set(totals.values())) == 1
+
+
+def test_placed_join_strategy_follows_the_right_share(spark, sf001, monkeypatch):
+    left = pairs.left_pairs(spark, sf001).select("key", "rec_id")
+    right = pairs.right_pairs(spark, sf001).select("key", "version")
+    small = J.salted_join(left, right, "key", "inner", 100)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in small
+    monkeypatch.setattr(J, "HASH_SHARE_BYTES", 10)
+    large = J.salted_join(left, right, "key", "inner", 100)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in large and large.count("Exchange") == 2
