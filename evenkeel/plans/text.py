@@ -75,9 +75,11 @@ def word_count_files(
     The counts replace the table at ``out_root`` whole; a rerun after a stop
     leaves one complete result.  Returns the stored table.
     """
-    lines = read_text_files(spark, sources, schema=schema)
+    # Salts need only a stable position per token, not exact line numbers,
+    # so the files are read once.
+    lines = read_text_files(spark, sources, schema=schema, line_numbers=False)
     counts = word_count(
-        lines.select("file_path", "line_no", "line"), salts=salts, salt_by=["file_path", "line_no", "pos"]
+        lines.select("file_path", "position", "line"), salts=salts, salt_by=["file_path", "position", "pos"]
     )
     return write_table(counts, out_root)
 

@@ -134,3 +134,20 @@ def test_read_pairs_from_files(spark):
     assert sorted((r["line_no"], r["reason"]) for r in rejects.collect()) == [(3, "bad_key"), (4, "missing_value")]
     strict, _ = read_pairs(spark, str(folder), key_type="string")
     assert sorted(r["key"] for r in strict.collect()) == ["+5", "-4", "1", "k"]
+
+
+def test_positions_are_unique_and_repeatable(spark):
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    (folder / "p.txt").write_text("\n".join(_lines(3000, "q")) + "\n")
+    (folder / "z.txt.gz").write_bytes(gzip.compress(("\n".join(_lines(500, "z")) + "\n").encode()))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        a = read_text_files(spark, str(folder), line_numbers=False)
+        first = sorted((r["position"], r["line"]) for r in a.collect())
+        again = sorted((r["position"], r["line"]) for r in a.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert first == again
+    assert len({p for p, _ in first}) == len(first) == 3500
+    assert "position" in a.columns and "line_no" not in a.columns
