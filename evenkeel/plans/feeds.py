@@ -24,6 +24,7 @@ _LINE_COLS = ["feed", "file_name", "line_no"]
 
 
 def kv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The kv_lines table as stored."""
     return read_table(spark, folder, "kv_lines")
 
 

@@ -31,10 +31,12 @@ GIVEN_HOT_KEYS = [9500000, 77]
 
 
 def left_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The left_pairs table as stored."""
     return read_table(spark, folder, "left_pairs")
 
 
 def right_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The right_pairs table as stored."""
     return read_table(spark, folder, "right_pairs")
 
 

@@ -19,10 +19,12 @@ from evenkeel.sources.tables import read_table
 
 
 def people(spark: SparkSession, folder: str) -> DataFrame:
+    """The people table as stored."""
     return read_table(spark, folder, "people")
 
 
 def students(spark: SparkSession, folder: str) -> DataFrame:
+    """The students table as stored."""
     return read_table(spark, folder, "students")
 
 

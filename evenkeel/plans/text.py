@@ -88,6 +88,7 @@ def word_count_files(
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text_lines table as stored."""
     return read_table(spark, folder, "text_lines")
 
 
