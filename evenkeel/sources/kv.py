@@ -20,18 +20,24 @@ def _other_columns(df: DataFrame, line_col: str) -> list[str]:
     return [c for c in df.columns if c != line_col]
 
 
-def kv_scan(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
+def kv_scan(
+    lines: DataFrame, line_col: str = "line", materialize: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Typed reading: a BIGINT key from field 0 and the value from field 1.
 
     Further fields are ignored.  Returns ``(records, rejects)``: records keep
     the other input columns plus ``key`` and ``value``; rejects keep the other
     columns plus the verbatim line and a ``reason`` ('bad_key' or
-    'missing_value').
+    'missing_value').  With ``materialize`` the lines are parsed once and the
+    parsed rows checkpointed to the shared checkpoint folder, for jobs that
+    read the records several times.
     """
     keep = _other_columns(lines, line_col)
     parsed = lines.withColumn(_FIELDS, kv_fields(line_col)).withColumn(
         "reason", kv_reject_reason(F.col(_FIELDS))
     )
+    if materialize:
+        parsed = parsed.checkpoint(eager=True)
     records = parsed.filter(F.col("reason").isNull()).select(
         *keep,
         parse_long_key(F.get(F.col(_FIELDS), 0)).alias("key"),
