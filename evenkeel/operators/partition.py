@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyspark import cloudpickle
-
 from evenkeel.functions.placement import PINNED_PARTITIONS, pinned_pid
 from evenkeel.operators import greedy
 from evenkeel.operators.greedy import run_start_loads
 from evenkeel.operators.ordering import rank_rows
 from evenkeel.operators.profile import key_counts
-from evenkeel.session import partitions_for
+from evenkeel.session import DEFAULT_BROADCAST_ROWS, partitions_for
 
 
 def place_by_id(df: DataFrame, pid: Column, partitions: int, name: str = "pid") -> DataFrame:
@@ -73,6 +72,10 @@ def adaptive_parallelism(
     big = counts.filter((F.col("__n") > target_rows) & F.col(key).isNotNull()).select(
         key, F.ceil(F.col("__n") / F.lit(target_rows)).cast("int").alias("__s")
     )
+    # At most rows / target_rows keys; counted before it is sent to every task.
+    n_big = big.count()
+    if n_big > DEFAULT_BROADCAST_ROWS:
+        raise ValueError(f"{n_big} keys exceed {target_rows} rows; raise target_rows")
     salted = df.join(F.broadcast(big), key, "left")
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.coalesce(F.col("__s"), F.lit(1)))
     return salted.repartition(n, F.col(key), salt).select(*df.columns)
