@@ -117,8 +117,9 @@ def balanced_key_placement(df: DataFrame, key: str, partitions: int = 12) -> Dat
         pid, _ = greedy.pick(j.to_numpy(np.int64), c.to_numpy(np.int64), L)
         return pd.Series(pid.astype(np.int32))
 
-    # One row per distinct count: bounded by sqrt(2 * rows).
-    placed = ranked.join(F.broadcast(run_df), "n").select(
+    # One row per distinct count: bounded by sqrt(2 * rows), and counted.
+    runs_side = F.broadcast(run_df) if len(runs) <= DEFAULT_BROADCAST_ROWS else run_df
+    placed = ranked.join(runs_side, "n").select(
         key, "n", place(F.col("__g") - F.col("__first"), F.col("n"), F.col("__loads")).alias("pid")
     )
     load_df = spark.createDataFrame(
