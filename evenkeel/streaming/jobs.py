@@ -257,3 +257,44 @@ def lookup_join_stream(
 
 
 LOOKUP_SCHEMA = "key bigint, rec_id bigint, left_value string, right_version bigint, right_value string"
+
+
+# -- running a job over all the input there is -------------------------------
+
+
+def run_word_count(lines: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
+    """Process every line that has arrived and return the current counts."""
+    word_count_stream(lines, out_root, checkpoint)
+    return read_current(lines.sparkSession, out_root, WORD_COUNT_SCHEMA)
+
+
+def run_dedup_key_totals(records: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
+    """Process every record that has arrived and return the current totals."""
+    dedup_key_totals_stream(records, out_root, checkpoint)
+    return read_current(records.sparkSession, out_root, KEY_TOTALS_SCHEMA)
+
+
+def run_hourly_key_counts(
+    records: DataFrame, whole_input: DataFrame, out_root: str, checkpoint: str
+) -> DataFrame:
+    """Process every record that has arrived, then, the input being complete,
+    close the windows still open; return all windows.  ``whole_input`` is the
+    same input read as a batch."""
+    q = hourly_key_counts_stream(records, out_root, checkpoint)
+    close_open_windows(whole_input, out_root, watermark_ms(q))
+    return windowed_result(records.sparkSession, out_root, HOURLY_COUNTS_SCHEMA)
+
+
+def run_hourly_top_key(
+    records: DataFrame, whole_input: DataFrame, out_root: str, checkpoint: str
+) -> DataFrame:
+    """As :func:`run_hourly_key_counts`, for the hottest key per window."""
+    q = hourly_top_key_stream(records, out_root, checkpoint)
+    close_open_windows(whole_input, out_root, watermark_ms(q), rank=True)
+    return windowed_result(records.sparkSession, out_root, HOURLY_TOP_SCHEMA)
+
+
+def run_lookup_join(records: DataFrame, right: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
+    """Enrich every record that has arrived; return all enriched rows so far."""
+    lookup_join_stream(records, right, out_root, checkpoint)
+    return read_parts(records.sparkSession, out_root, LOOKUP_SCHEMA)
