@@ -289,6 +289,12 @@ def salted_anti_join(spark: SparkSession, folder: str) -> DataFrame:
     return J.salted_join(left_pairs(spark, folder), right_pairs(spark, folder), KEY, "left_anti", 100, ["rec_id"])
 
 
+def salted_semi_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Left rows whose key occurs in right_pairs, with the salted layout, for
+    key sets too large to send to every task."""
+    return J.salted_join(left_pairs(spark, folder), right_pairs(spark, folder), KEY, "left_semi", 100, ["rec_id"])
+
+
 def split_skew_join(spark: SparkSession, folder: str) -> DataFrame:
     """Inner join salting only the sampled hottest key."""
     out = J.split_skew_join(_left_side(spark, folder), _right_side(spark, folder), KEY, "inner", k=1, salt_by=["rec_id"])
