@@ -11,7 +11,6 @@ from pathlib import Path
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from evenkeel.functions.text import split_tokens
 from evenkeel.sources.kv import kv_scan, kv_scan_strict, read_pairs
