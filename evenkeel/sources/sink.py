@@ -41,20 +41,35 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool, int]]:
     return [(s.getPath().getName(), bool(s.isDirectory()), int(s.getLen())) for s in fs.listStatus(p)]
 
 
-def complete_snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(seq, path) of every complete snapshot of a table, oldest first."""
+def _snapshot_names(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(seq, folder) of every snapshot folder, complete or not, by one listing."""
     out = []
     for name, is_dir, _ in list_dir(spark, root):
         m = _SNAPSHOT.match(name)
-        if is_dir and m and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+        if is_dir and m:
             out.append((int(m.group(1)), f"{root}/{name}"))
     return sorted(out)
 
 
+def _complete(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def complete_snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(seq, path) of every complete snapshot of a table, oldest first."""
+    return [(s, p) for s, p in _snapshot_names(spark, root) if _complete(spark, p)]
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """(seq, path) of the newest complete snapshot, or None."""
-    snaps = complete_snapshots(spark, root)
-    return snaps[-1] if snaps else None
+    """(seq, path) of the newest complete snapshot, or None.
+
+    Checks folders from the newest down, so it usually costs one listing and
+    one lookup however many snapshots the table has kept.
+    """
+    for seq, path in reversed(_snapshot_names(spark, root)):
+        if _complete(spark, path):
+            return seq, path
+    return None
 
 
 def write_snapshot(
@@ -72,8 +87,8 @@ def write_snapshot(
     spark = df.sparkSession
     if seq is None:
         seq = time.time_ns()
-    for s, path in complete_snapshots(spark, root):
-        if s == seq:
+    for s, path in _snapshot_names(spark, root):
+        if s == seq and _complete(spark, path):
             return path
     path = f"{root}/{seq:020d}-{uuid.uuid4().hex[:12]}"
     writer = df.write.format(fmt).mode("errorifexists")
