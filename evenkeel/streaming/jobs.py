@@ -15,7 +15,7 @@ from evenkeel.functions.text import split_tokens
 from evenkeel.functions.time import bucket_instant, instant_to_wall, millis_to_wall
 from evenkeel.operators import join as J
 from evenkeel.operators.aggregate import last_value_by_key
-from evenkeel.sources.sink import complete_snapshots, latest_snapshot, write_snapshot
+from evenkeel.sources.sink import compact_parts, latest_snapshot, read_parts, write_snapshot
 
 # Records arriving later than this after their event are dropped as too late.
 LATENESS = "2 hours"
@@ -43,14 +43,6 @@ def _batch_sink(out_root: str):
     return sink
 
 
-def read_parts(spark: SparkSession, out_root: str, schema: str) -> DataFrame:
-    """All complete parts of an append-only output, one per batch."""
-    paths = [p for _, p in complete_snapshots(spark, out_root)]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 def read_current(spark: SparkSession, out_root: str, schema: str) -> DataFrame:
     """The newest complete snapshot of a complete-mode output."""
     snap = latest_snapshot(spark, out_root)
@@ -294,7 +286,15 @@ def run_hourly_top_key(
     return windowed_result(records.sparkSession, out_root, HOURLY_TOP_SCHEMA)
 
 
-def run_lookup_join(records: DataFrame, right: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
-    """Enrich every record that has arrived; return all enriched rows so far."""
+def run_lookup_join(
+    records: DataFrame, right: DataFrame, out_root: str, checkpoint: str, compact: bool = True
+) -> DataFrame:
+    """Enrich every record that has arrived; return all enriched rows so far.
+
+    With ``compact`` the batch parts are compacted afterwards, so later reads
+    open one copy plus the parts written since.
+    """
     lookup_join_stream(records, right, out_root, checkpoint)
+    if compact:
+        compact_parts(records.sparkSession, out_root, LOOKUP_SCHEMA)
     return read_parts(records.sparkSession, out_root, LOOKUP_SCHEMA)

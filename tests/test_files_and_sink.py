@@ -43,3 +43,20 @@ def test_half_written_snapshot_is_never_read(spark):
     assert read_snapshot(spark, root).count() == 3
     write_snapshot(spark.range(5), root)
     assert read_snapshot(spark, root).count() == 5
+
+
+def test_compacted_parts_read_the_same_rows(spark):
+    from evenkeel.sources.sink import compact_parts, read_parts
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/parts"
+    schema = "id bigint"
+    for seq in range(3):
+        write_snapshot(spark.range(seq * 10, seq * 10 + 4), root, seq=seq)
+    before = sorted(r[0] for r in read_parts(spark, root, schema).collect())
+    first = compact_parts(spark, root, schema)
+    assert compact_parts(spark, root, schema) == first
+    write_snapshot(spark.range(100, 102), root, seq=3)
+    after = sorted(r[0] for r in read_parts(spark, root, schema).collect())
+    assert after == before + [100, 101]
+    compact_parts(spark, root, schema)
+    assert sorted(r[0] for r in read_parts(spark, root, schema).collect()) == after
