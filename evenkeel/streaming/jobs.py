@@ -274,6 +274,7 @@ def run_hourly_key_counts(
     same input read as a batch."""
     q = hourly_key_counts_stream(records, out_root, checkpoint)
     close_open_windows(whole_input, out_root, watermark_ms(q))
+    compact_parts(records.sparkSession, f"{out_root}/closed", HOURLY_COUNTS_SCHEMA)
     return windowed_result(records.sparkSession, out_root, HOURLY_COUNTS_SCHEMA)
 
 
@@ -283,6 +284,7 @@ def run_hourly_top_key(
     """As :func:`run_hourly_key_counts`, for the hottest key per window."""
     q = hourly_top_key_stream(records, out_root, checkpoint)
     close_open_windows(whole_input, out_root, watermark_ms(q), rank=True)
+    compact_parts(records.sparkSession, f"{out_root}/closed", HOURLY_TOP_SCHEMA)
     return windowed_result(records.sparkSession, out_root, HOURLY_TOP_SCHEMA)
 
 
