@@ -32,3 +32,35 @@ def test_no_python_in_plan(spark, sf001, job):
 def test_balanced_placement_uses_one_vectorised_udf(spark, sf001):
     plan = pairs.balanced_key_placement(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def _read_schemas(df) -> list[str]:
+    import re
+
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+
+
+@pytest.mark.parametrize(
+    "job,allowed",
+    [
+        (pairs.sum_by_key, {"key", "amount_cents"}),
+        (pairs.shuffle_join, {"rec_id", "key", "value", "version"}),
+        (pairs.salted_join, {"rec_id", "key", "value", "version"}),
+        (pairs.top_keys, {"key"}),
+        (pairs.join_fanout_by_key, {"key"}),
+        (roster.people_latest, {"id_card", "name", "version", "updated_at"}),
+    ],
+    ids=lambda x: getattr(x, "__name__", ""),
+)
+def test_scans_read_only_needed_columns(spark, sf001, job, allowed):
+    schemas = _read_schemas(job(spark, sf001))
+    assert schemas
+    for schema in schemas:
+        cols = {part.split(":")[0] for part in schema.split(",")}
+        assert cols <= allowed, cols
+
+
+def test_null_key_filter_reaches_the_scan(spark, sf001):
+    plan = pairs.shuffle_join(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PushedFilters: [IsNotNull(key)]") == 2
