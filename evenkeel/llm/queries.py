@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.llm.factor_quality import quality_score, train_quality
 from evenkeel.llm.main_text import main_text
+from evenkeel.llm.near_duplicates import near_duplicates
 from evenkeel.llm.passage_search import find_passages, words_hit
 from evenkeel.llm.path_templates import judge_urls
 from evenkeel.llm.rule_votes import judge_quality
@@ -41,6 +42,12 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of each document, by pairs of words; the first of a group stays."""
+    grouped = near_duplicates(read_table(spark, folder, "documents"), width=2, similarity=0.8)
+    return grouped.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
 def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
