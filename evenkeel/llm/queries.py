@@ -14,6 +14,7 @@ from evenkeel.llm.main_text import main_text
 from evenkeel.llm.near_duplicates import near_duplicates
 from evenkeel.llm.passage_search import find_passages, words_hit
 from evenkeel.llm.path_templates import judge_urls
+from evenkeel.llm.repeated_text import remove_repeats
 from evenkeel.llm.rule_votes import judge_quality
 from evenkeel.llm.source_mix import mix_sources
 from evenkeel.llm.surrogates import with_surrogates
@@ -105,3 +106,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, and a digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeats(docs, length=100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
