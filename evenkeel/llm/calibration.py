@@ -16,7 +16,8 @@ def bias_for_cut(logits: np.ndarray, y: np.ndarray, cut: float) -> float:
     """What to add to ``logits`` so that score ``cut`` separates the classes best.
 
     Best is the highest Matthews correlation with the 0/1 labels ``y``,
-    which treats a rare class and a common one alike.
+    which treats a rare class and a common one alike.  If no line separates
+    them at all, every score falls on the common class's side.
     """
     order = np.argsort(-logits, kind="stable")
     ranked = logits[order]
@@ -27,5 +28,8 @@ def bias_for_cut(logits: np.ndarray, y: np.ndarray, cut: float) -> float:
     correlation = (n * hits - taken * pos) / spread
     ends = np.append(np.diff(ranked) != 0, True)
     best = int(np.argmax(np.where(ends, correlation, -2)))
+    if correlation[best] <= 1e-9:
+        line = ranked[-1] - 1 if 2 * pos > n else ranked[0] + 1
+        return float(math.log(cut / (1 - cut)) - line)
     line = (ranked[best] + ranked[min(best + 1, n - 1)]) / 2
     return float(math.log(cut / (1 - cut)) - line)
