@@ -96,8 +96,11 @@ def anchored_suffixes(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray,
     return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
 
-def _rows(docs: DataFrame, schema: str, make: Callable[..., tuple[np.ndarray, ...]]) -> DataFrame:
-    """For each row of ``docs`` its ``doc_id`` beside the columns that ``make`` returns for it."""
+def _rows(docs: DataFrame, schema: str, make: Callable[..., tuple[np.ndarray | list[bytes], ...]]) -> DataFrame:
+    """For each row of ``docs`` its ``doc_id`` beside the columns that ``make`` returns for it.
+
+    A column is an array of whole numbers or a list of bytes.
+    """
     names = [part.split()[0] for part in schema.split(", ")]
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -113,8 +116,12 @@ def _rows(docs: DataFrame, schema: str, make: Callable[..., tuple[np.ndarray, ..
                     made.append(make(texts[i], *(r[i] for r in rest)))
                     repeat.append(len(made[-1][0]))
                 take = np.repeat(np.arange(start, start + len(repeat)), repeat)
-                columns = [np.concatenate(part).astype(np.int64) for part in zip(*made, strict=True)]
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(take)), *map(pa.array, columns)], ["doc_id", *names])
+                columns = [
+                    pa.array([x for one in part for x in one], pa.binary()) if isinstance(part[0], list)
+                    else pa.array(np.concatenate(part).astype(np.int64))
+                    for part in zip(*made, strict=True)
+                ]
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(take)), *columns], ["doc_id", *names])
 
     return docs.mapInArrow(rows, f"doc_id {kind}, {schema}")
 
@@ -179,31 +186,35 @@ class SuffixIndexes:
         self.seen = docs if self.seen is None else self.seen.unionByName(docs)
         held = self.spark.read.parquet(path)
         whole = held.where(F.col("fresh") & (F.col("state") == REPEATED)).select("doc_id", "place")
-        return whole.unionByName(self._repeated_parts(held.where(F.col("state") == SHARED)))
+        found = whole.unionByName(self._repeated_parts(held.where(F.col("state") == SHARED)))
+        # Written now, since later batches merge and delete the indexes that it reads.
+        return self.spark.read.parquet(self._write(found))
 
     def _repeated_parts(self, shared: DataFrame) -> DataFrame:
-        """Repeated strings at anchors whose key, but not whole region, occurs elsewhere."""
+        """Repeated strings at anchors whose key, but not whole region, occurs elsewhere.
+
+        What the strings of an anchor cover travels once, to the task that
+        has all anchors with its key; there it becomes one row per string.
+        """
         length = self.length
 
-        def strings(text: bytes, places: list[int], fresh: bool) -> tuple[np.ndarray, ...]:
-            hashes, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-            data = np.frombuffer(text, np.uint8)
-            for place in places:
-                first, more = divmod(place, _RUN)
-                own = _Hashes(data[first : first + more + length])
-                at = np.arange(more + 1)
-                hashes.append(own.of(at, at + length))
-                starts.append(at + first)
-            start = np.concatenate(starts)
-            return np.concatenate(hashes), start * _RUN, np.full(len(start), fresh)
-
-        wanted = shared.groupBy("doc_id", "fresh").agg(F.collect_set("place").alias("places"))
+        def covered(text: bytes, anchors: list[dict], fresh: bool) -> tuple[np.ndarray | list[bytes], ...]:
+            places = [divmod(a["place"], _RUN) for a in anchors]
+            numbers = np.array([(a["key"], a["place"], fresh) for a in anchors], np.int64).reshape(-1, 3)
+            return *numbers.T, [text[first : first + more + length] for first, more in places]
+
+        wanted = shared.groupBy("doc_id", "fresh").agg(F.collect_set(F.struct("key", "place")).alias("anchors"))
         texts = broadcast_join(self.seen, wanted.checkpoint(), "doc_id", max_bytes=_SENT_BYTES)
-        found = _rows(texts.select("doc_id", "text", "places", "fresh"), "hash long, place long, fresh long", strings)
+        texts = texts.select("doc_id", "text", "anchors", "fresh")
+        regions = _rows(texts, "key long, place long, fresh long, region binary", covered).repartition("key")
+        starts = F.sequence(F.lit(0), F.octet_length("region") - length)
+        hashes = F.transform(starts, lambda i: F.xxhash64(F.substring("region", i + 1, F.lit(length))))
+        strings = regions.select("key", "doc_id", "place", "fresh", F.posexplode(hashes).alias("at", "hash"))
+        start = (F.floor(F.col("place") / _RUN) + F.col("at")) * _RUN
+        strings = strings.select("key", "hash", "doc_id", "fresh", start.alias("place"))
         here = F.struct("doc_id", "place")
-        first = F.min(here).over(Window.partitionBy("hash"))
-        repeated = found.withColumn("__first", first).where((here > F.col("__first")) & (F.col("fresh") == 1))
-        return repeated.select("doc_id", "place")
+        first = F.min(here).over(Window.partitionBy("key", "hash"))
+        return strings.withColumn("__first", first).where((here > F.col("__first")) & (F.col("fresh") == 1)).select("doc_id", "place")
 
 
 def without_places(text: bytes, places: list[int], length: int) -> tuple[bytes, int]:
