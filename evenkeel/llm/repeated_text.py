@@ -217,18 +217,16 @@ class SuffixIndexes:
         return strings.withColumn("__first", first).where((here > F.col("__first")) & (F.col("fresh") == 1)).select("doc_id", "place")
 
 
-def without_places(text: bytes, places: list[int], length: int) -> tuple[bytes, int]:
-    """The text without the strings at ``places``, and in how many runs bytes were removed."""
-    kept, done, runs = [], 0, 0
-    end = -1
+def merged_spans(places: list[int], length: int) -> list[int]:
+    """First bytes and ends, in turn, of the runs that the strings at ``places`` cover."""
+    spans: list[int] = []
     for place in sorted(places):
         first, more = divmod(place, _RUN)
-        if first > end:
-            kept.append(text[done:first])
-            runs += 1
-        end = max(end, first + more + length)
-        done = end
-    return b"".join([*kept, text[done:]]), runs
+        if spans and first <= spans[-1]:
+            spans[-1] = max(spans[-1], first + more + length)
+        else:
+            spans += [first, first + more + length]
+    return spans
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 2) -> DataFrame:
@@ -254,22 +252,32 @@ def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 2) -> Data
             batch = batch.where(F.col("doc_id") <= high)
         found = index.add(batch)
         removed = found if removed is None else removed.unionByName(found)
-    places = removed.groupBy("doc_id").agg(F.collect_set("place").alias("__places")).checkpoint()
+
+    @F.arrow_udf("array<long>")
+    def merged(places: pa.Array) -> pa.Array:
+        return pa.array([merged_spans(p, length) for p in places.to_pylist()], pa.list_(pa.int64()))
+
+    # Spans are few where places are many, such as in a copy of a whole text.
+    places = removed.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    spans = places.select("doc_id", merged("places").alias("__spans")).checkpoint()
 
     @F.arrow_udf("kept binary, n long, spans long")
-    def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
-        whole = utf8(texts)
-        done = [without_places(t, p or [], length) for t, p in zip(whole, places.to_pylist(), strict=True)]
-        sizes = pa.array([len(t) for t in whole], pa.int64())
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        kept, sizes, runs = [], [], []
+        for text, held in zip(utf8(texts), spans.to_pylist(), strict=True):
+            edges = [0, *(held or []), len(text)]
+            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+            sizes.append(len(text))
+            runs.append(len(edges) // 2 - 1)
         return pa.StructArray.from_arrays(
-            [pa.array([k for k, _ in done], pa.binary()), sizes, pa.array([n for _, n in done], pa.int64())], ["kept", "n", "spans"]
+            [pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(runs, pa.int64())], ["kept", "n", "spans"]
         )
 
-    joined = broadcast_join(docs, places, "doc_id", "left", max_bytes=_SENT_BYTES)
-    out = joined.withColumn("__cut", cut("text", "__places")).withColumns({
+    joined = broadcast_join(docs, spans, "doc_id", "left", max_bytes=_SENT_BYTES)
+    out = joined.withColumn("__cut", cut("text", "__spans")).withColumns({
         "kept": F.col("__cut.kept"),
         "n_bytes": F.col("__cut.n"),
         "n_removed": F.col("__cut.n") - F.octet_length("__cut.kept"),
         "n_spans": F.col("__cut.spans"),
     })
-    return out.drop("__cut", "__places")
+    return out.drop("__cut", "__spans")
