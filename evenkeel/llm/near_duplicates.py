@@ -9,11 +9,12 @@ give a likelihood of their similarity; what may pass is compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +22,12 @@ from evenkeel.llm.components import connected_components
 from evenkeel.llm.text import utf8
 from evenkeel.operators.join import membership_filter
 
-BANDS, BAND_WIDTH = 40, 6
+BANDS, BAND_WIDTH = 56, 8
 REGISTERS = BANDS * BAND_WIDTH
 #: Base of the register scale, and the largest register.
 BASE, TOP = 1.08, 254
+#: Texts compared with one another at once.
+BLOCK = 400
 _RNG = np.random.default_rng(20)
 _FLIPS = _RNG.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
 _TURNS = _RNG.integers(0, 1 << 31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -164,9 +167,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
 
     Texts with equal sets are one from the start.  In every band the others
     are first compared with the band's smallest id, each with the one it
-    shares most bands with; then only with those that are not yet in the
-    same component.  Large groups of copies thus cost one comparison per
-    copy, and still no link between components goes untested.
+    shares most bands with; after that only texts of different components
+    are compared.  Large groups of copies thus cost one comparison per copy,
+    and still no link between components goes untested.
     """
     sketches = sketch_texts(docs, width).checkpoint()
     known = sketches.where("same IS NOT NULL AND doc_id IS NOT NULL")
@@ -187,10 +190,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     stars = members.where("doc_id <> least").groupBy("least", "doc_id").agg(F.count(F.lit(1)).alias("n"))
     best = stars.groupBy("doc_id").agg(F.max_by("least", F.struct("n", -F.col("least"))).alias("a"))
     links = _confirmed(best.select("a", F.col("doc_id").alias("b")), first, texts, width, similarity).checkpoint()
-    for pairs_of in (_unlinked_stars, _unlinked_pairs):
-        roots = connected_components(links)
-        more = _confirmed(pairs_of(members, roots), first, texts, width, similarity)
-        links = links.unionByName(more).checkpoint()
+    stars = _unlinked_stars(members, connected_components(links))
+    links = links.unionByName(_confirmed(stars, first, texts, width, similarity)).checkpoint()
+    families = _families(members, connected_components(links)).checkpoint()
+    links = links.unionByName(_family_links(families, first, texts, width, similarity)).checkpoint()
     roots = connected_components(links).withColumnsRenamed({"node": "first", "root": "component"})
     classes = equal.join(roots, "first", "left").select("same", F.coalesce("component", "first").alias("component_id"))
     result = sketches.select("doc_id", "n_shingles", "same").join(classes, "same", "left")
@@ -209,17 +212,108 @@ def _unlinked_stars(members: DataFrame, roots: DataFrame) -> DataFrame:
     return pairs.select(F.col("least").alias("a"), F.col("doc_id").alias("b"))
 
 
-def _unlinked_pairs(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """All other pairs that share a band but no component.
+def _families(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``family``, ``doc_id``, ``root`` and ``outside`` of texts that share a band but no component.
 
-    In each band only the texts outside its smallest id's component are
-    paired with the rest, so that a band within one component has no pairs.
+    A family is all texts that share bands with one component; those outside
+    of it must be compared with all of its texts.
     """
-    rooted = _rooted(members.select("band", "doc_id", "least"), roots, "doc_id", "x")
-    rooted = _rooted(rooted, roots, "least", "main")
-    outside = rooted.where("x <> main").select("band", F.col("doc_id").alias("p"), F.col("x").alias("x_p"), "main")
-    rest = rooted.select("band", F.col("doc_id").alias("q"), F.col("x").alias("x_q"), "least")
-    # Pairs of two outsiders come up twice; pairs with the smallest id have been compared.
-    new = (F.col("x_p") != F.col("x_q")) & (F.col("q") != F.col("least")) & ((F.col("x_q") == F.col("main")) | (F.col("p") < F.col("q")))
-    pairs = outside.join(rest, "band").where(new)
-    return pairs.select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")).distinct()
+    rooted = _rooted(_rooted(members, roots, "doc_id", "root"), roots, "least", "family")
+    rows = rooted.select("family", "doc_id", "root", (F.col("root") != F.col("family")).alias("outside")).distinct()
+    return rows.join(rows.where("outside").select("family").distinct(), "family")
+
+
+def _in_blocks(rows: DataFrame, schema: str, compare: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """``compare`` over every block of outside texts beside every block of all texts of a family.
+
+    A block holds about BLOCK texts, however large its family is; ``first``
+    tells the two sides apart.
+    """
+    sizes = rows.groupBy("family").agg(
+        F.ceil(F.count_if("outside") / BLOCK).alias("__m"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("__n")
+    )
+    sized = rows.join(sizes, "family")
+    place = F.xxhash64("doc_id")
+    sides = []
+    for first, own, other in ((True, "__m", "__n"), (False, "__n", "__m")):
+        held = sized.where("outside") if first else sized
+        blocks = [F.pmod(place, own).alias("__own"), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("__other")]
+        held = held.select(*rows.columns, F.lit(first).alias("first"), *blocks)
+        sides.append(held.withColumnsRenamed({"__own": "i", "__other": "j"} if first else {"__own": "j", "__other": "i"}))
+    return sides[0].unionByName(sides[1]).groupBy("family", "i", "j").applyInArrow(compare, schema)
+
+
+def _sides(table: pa.Table) -> tuple[pa.Table, pa.Table]:
+    first = table["first"]
+    return table.filter(first), table.filter(pc.invert(first))
+
+
+def _apart(a: pa.Table, b: pa.Table) -> np.ndarray:
+    """Which pairs of rows lie in two components."""
+    return a["root"].to_numpy()[:, None] != b["root"].to_numpy()[None, :]
+
+
+def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many members each set of ``a`` shares with each of ``b``."""
+    out = np.zeros((len(a), len(b)), np.float32)
+    both = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    held = []
+    for sets in (a, b):
+        values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        at = np.minimum(np.searchsorted(both, values), max(0, len(both) - 1))
+        known = both[at] == values if len(both) else np.zeros(len(values), bool)
+        order = np.argsort(at[known], kind="stable")
+        held.append((at[known][order], owner[known][order], len(sets)))
+    for start in range(0, len(both), 4096):
+        parts = []
+        for at, owner, n in held:
+            low, high = np.searchsorted(at, [start, start + 4096])
+            part = np.zeros((n, 4096), np.float32)
+            part[owner[low:high], at[low:high] - start] = 1
+            parts.append(part)
+        out += parts[0] @ parts[1].T
+    return out
+
+
+def _family_links(families: DataFrame, sketches: DataFrame, texts: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Links between components of one family, enough of them to connect what is similar.
+
+    Sketches first tell which texts may have a partner at all; only these
+    are compared in full.  No pairs leave a block but links that connect.
+    """
+    sure = REGISTERS * similarity - 5 * (REGISTERS * similarity * (1 - similarity)) ** 0.5
+    ids = families.schema["doc_id"].dataType.simpleString()
+
+    def promising(table: pa.Table) -> pa.Table:
+        a, b = _sides(table)
+        x, y = (np.frombuffer(b"".join(t["sketch"].to_pylist()), np.uint8).reshape(-1, REGISTERS) for t in (a, b))
+        near = np.array([(row == y).sum(axis=1) >= sure for row in x]).reshape(len(x), len(y)) & _apart(a, b)
+        both = pa.concat_tables([a.filter(pa.array(near.any(axis=1))), b.filter(pa.array(near.any(axis=0)))])
+        return both.select(["family", "doc_id", "root", "outside"])
+
+    def linked(table: pa.Table) -> pa.Table:
+        a, b = _sides(table)
+        sets = [[shingles(x, width) for x in utf8(t["text"].combine_chunks())] for t in (a, b)]
+        links: list[tuple] = []
+        if a.num_rows and b.num_rows:
+            common = _common(*sets)
+            total = np.array([len(x) for x in sets[0]])[:, None] + np.array([len(x) for x in sets[1]])[None, :] - common
+            near = (100 * common >= round(100 * similarity) * total) & _apart(a, b)
+            names = [t["doc_id"].to_pylist() for t in (a, b)]
+            parent = {r: r for t in (a, b) for r in t["root"].to_pylist()}
+            roots = [t["root"].to_pylist() for t in (a, b)]
+            for i, j in zip(*(k.tolist() for k in near.nonzero()), strict=True):
+                p, q = roots[0][i], roots[1][j]
+                while parent[p] != p:
+                    parent[p] = p = parent[parent[p]]
+                while parent[q] != q:
+                    parent[q] = q = parent[parent[q]]
+                if p != q:
+                    parent[p] = q
+                    links.append((names[0][i], names[1][j]))
+        kind = table.schema.field("doc_id").type
+        return pa.table({"a": pa.array([p for p, _ in links], kind), "b": pa.array([q for _, q in links], kind)})
+
+    held = families.join(sketches.select("doc_id", "sketch"), "doc_id")
+    near = _in_blocks(held, f"family {ids}, doc_id {ids}, root {ids}, outside boolean", promising).distinct().checkpoint()
+    return _in_blocks(near.join(texts, "doc_id"), f"a {ids}, b {ids}", linked)
