@@ -100,7 +100,7 @@ def train_quality(
     score ``cut``.  Both classes weigh the same.  An empty sample gives a
     machine that scores every text alike.
     """
-    rows = sorted((r.doc_id, r.label, r.text or "") for r in sample.collect())
+    rows = sorted((str(r.doc_id), r.label, r.text or "") for r in sample.collect())
     rng = np.random.default_rng(seed)
     n_features = word_bins + _N_SHARES * (len(_STEPS) + 1)
     linear, factors = np.zeros(n_features), rng.normal(0, 0.05, (n_features, rank))

@@ -115,7 +115,8 @@ def _path_ratios(blocks: list[tuple[str, str, int, bool]]) -> dict[str, float]:
     held: dict[str, list[float]] = {}
     for (path, *_), value in zip(blocks, fused.tolist(), strict=True):
         held.setdefault(path, []).append(value)
-    return {path: sum(values) / len(values) for path, values in held.items()}
+    own = {path for (path, *_), n in zip(blocks, size.tolist(), strict=True) if n}
+    return {path: sum(values) / len(values) if path in own else 0.0 for path, values in held.items()}
 
 
 def page_text(html: str, share: float = 0.25) -> str:

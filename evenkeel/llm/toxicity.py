@@ -150,8 +150,7 @@ def train_toxicity(
     Scores from ``cut`` on mean toxic.  Without texts of both classes every
     text scores close to 0.
     """
-    rows = sorted((r.text or "", r.label, r.doc_id) for r in sample.collect())
-    data = [(t.encode(), y) for t, y, _ in rows]
+    data = sorted(((r.text or "").encode(), r.label) for r in sample.collect())
     if len({y for _, y in data}) < 2:
         return ToxicityModel(b"", b"", window_words, (-30.0, 0.0, 0.0, 0.0))
     halves = []
