@@ -151,7 +151,8 @@ def skew_profile(df: DataFrame, key: str) -> DataFrame:
     """One row summarising how skewed ``key`` is.
 
     n_rows, n_null_key, n_keys (distinct non-null), top_key (most rows, ties
-    to the smaller key), top_rows, top_share, mean_rows_per_key.
+    to the smaller key), top_rows, top_share, mean_rows_per_key.  Without
+    non-null keys the last four are null.
     """
     counts = key_counts(df, key)
     nonnull = F.col(key).isNotNull()
@@ -163,13 +164,13 @@ def skew_profile(df: DataFrame, key: str) -> DataFrame:
         top.alias("top"),
     )
     return agg.select(
-        F.col("n_rows").cast("bigint"),
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
         F.col("n_null_key").cast("bigint"),
         F.col("n_keys").cast("bigint"),
         F.col("top.k").alias("top_key"),
         (-F.col("top.neg")).alias("top_rows"),
-        (-F.col("top.neg") / F.col("n_rows")).cast("double").alias("top_share"),
-        ((F.col("n_rows") - F.col("n_null_key")) / F.col("n_keys")).cast("double").alias("mean_rows_per_key"),
+        F.try_divide(-F.col("top.neg"), F.col("n_rows")).cast("double").alias("top_share"),
+        F.try_divide(F.col("n_rows") - F.col("n_null_key"), F.col("n_keys")).cast("double").alias("mean_rows_per_key"),
     )
 
 

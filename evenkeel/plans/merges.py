@@ -1,11 +1,11 @@
 """Stored and incrementally maintained tables.
 
-The merges take their input in calendar-day batches and keep their state
-as snapshot tables (:mod:`evenkeel.sources.sink`) whose sequence number is
-the last day merged.  That number is the commit record: a restart resumes
-after it, and a batch that is run again writes nothing new.  Several day
-batches may be merged in one commit (``batches_per_commit``) to catch up on
-a backlog; the merges are order-independent, so the result is the same.
+The merges take their input in calendar-day batches and keep their state as
+snapshot tables (:mod:`evenkeel.sources.sink`).  With each commit they record
+how many rows every day had.  A later run merges the days whose count has
+changed, however old they are, so late rows are never missed and a run
+without news writes nothing.  The record is written last and is the commit:
+what a run that stopped half-way has left behind is not read.
 """
 
 from __future__ import annotations
@@ -18,22 +18,47 @@ from pyspark.sql import functions as F
 from evenkeel.operators import aggregate as agg
 from evenkeel.operators.records import dedup_records
 from evenkeel.session import input_tag, job_dir
-from evenkeel.sources.sink import complete_snapshots, latest_snapshot, write_snapshot, write_table
+from evenkeel.sources.sink import complete_snapshots, write_snapshot, write_table
 from evenkeel.sources.tables import read_table
 
 
-def _day_seq(d: dt.date) -> int:
-    return d.year * 10000 + d.month * 100 + d.day
-
-
-def _pending_days(df: DataFrame, day_col: str, last: int | None) -> list[dt.date]:
-    # One row per calendar day: small whatever the data size.
-    days = sorted(r[0] for r in df.select(day_col).distinct().collect() if r[0] is not None)
-    return [d for d in days if last is None or _day_seq(d) > last]
-
-
-def _chunks(items: list, size: int) -> list[list]:
-    return [items[i : i + size] for i in range(0, len(items), size)]
+class _DayLog:
+    """The commits of a merge: per commit, the rows that each day had."""
+
+    def __init__(self, spark: SparkSession, root: str, *tables: str) -> None:
+        self.spark, self.root = spark, f"{root}/days"
+        snapshots = complete_snapshots(spark, self.root)
+        self.commits = {seq for seq, _ in snapshots}
+        self.last = max(self.commits, default=None)
+        self.rows = {r.day: r.n_rows for r in spark.read.parquet(snapshots[-1][1]).collect()} if snapshots else {}
+        # Numbers that a stopped run has used are not used again.
+        used = [seq for table in tables for seq, _ in complete_snapshots(spark, table)]
+        self.next = 1 + max([0, *used, *self.commits])
+
+    def changed(self, df: DataFrame, time_col: str, batch: int) -> list[dict]:
+        """Days with new rows and their counts, in groups of ``batch``; a null day comes alone."""
+        # One row per calendar day: small whatever the data size.
+        counts = df.groupBy(F.to_date(time_col).alias("day")).count().collect()
+        news = {r["day"]: r["count"] for r in counts if self.rows.get(r["day"]) != r["count"]}
+        days = sorted(d for d in news if d is not None)
+        groups = [days[i : i + batch] for i in range(0, len(days), batch)] + ([[None]] if None in news else [])
+        return [{day: news[day] for day in group} for group in groups]
+
+    def commit(self, days: dict) -> None:
+        self.rows |= days
+        log = self.spark.createDataFrame(list(self.rows.items()), "day date, n_rows bigint")
+        write_snapshot(log.coalesce(1), self.root, seq=self.next)
+        self.commits.add(self.next)
+        self.last, self.next = self.next, self.next + 1
+
+
+def _of_days(df: DataFrame, time_col: str, days: dict) -> DataFrame:
+    """The rows of some days; the range around them reaches the scan as a filter."""
+    if None in days:
+        return df.filter(F.col(time_col).isNull())
+    low, high = min(days), max(days) + dt.timedelta(days=1)
+    within = (F.col(time_col) >= low.isoformat()) & (F.col(time_col) < high.isoformat())
+    return df.filter(within & F.to_date(time_col).isin(list(days)))
 
 
 def store_key_totals(records: DataFrame, out_root: str, key: str = "key") -> DataFrame:
@@ -53,37 +78,36 @@ def merge_key_totals(
 ) -> DataFrame:
     """Keep per-key record counts and amount totals current, day by day.
 
-    Each batch holds the records ingested on one calendar day.  A record id
+    Each batch holds the records ingested on some calendar days.  A record id
     merged before is skipped, even when it arrives again days later; the
     ids merged so far are kept as one part per commit.  Totals of a batch are
     added to the stored totals by key (null keys as one key).
     """
     spark = records.sparkSession
     totals_root, seen_root = f"{state_root}/totals", f"{state_root}/seen"
-    records = records.withColumn("__day", F.to_date(time_col))
-    committed = latest_snapshot(spark, totals_root)
-    last = committed[0] if committed else None
-    for group in _chunks(_pending_days(records, "__day", last), batches_per_commit):
-        seq = _day_seq(group[-1])
-        batch = dedup_records(records.filter(F.col("__day").isin(group)), id_col)
-        seen_parts = [p for s, p in complete_snapshots(spark, seen_root) if last is not None and s <= last]
+    log = _DayLog(spark, state_root, totals_root, seen_root)
+    records = records.select(id_col, key, amount, time_col)
+    for days in log.changed(records, time_col, batches_per_commit):
+        batch = dedup_records(_of_days(records, time_col, days).select(id_col, key, amount), id_col)
+        seen_parts = [p for s, p in complete_snapshots(spark, seen_root) if s in log.commits]
         if seen_parts:
-            seen = spark.read.parquet(*seen_parts)
-            batch = batch.join(seen, id_col, "left_anti")
+            batch = batch.join(spark.read.parquet(*seen_parts), id_col, "left_anti")
         batch = batch.checkpoint(eager=True)
-        write_snapshot(batch.select(id_col), seen_root, seq=seq)
+        write_snapshot(batch.select(id_col), seen_root, seq=log.next)
         delta = batch.groupBy(key).agg(
             F.count(F.lit(1)).alias("n_records"), F.sum(amount).alias("total_cents")
         )
-        if last is not None:
-            prev = spark.read.parquet(latest_snapshot(spark, totals_root)[1])
-            delta = _add_totals(prev, delta, key)
-        write_snapshot(delta, totals_root, seq=seq)
-        last = seq
-    snap = latest_snapshot(spark, totals_root)
-    if snap is None:
+        if log.last is not None:
+            delta = _add_totals(_committed(spark, totals_root, log), delta, key)
+        write_snapshot(delta, totals_root, seq=log.next)
+        log.commit(days)
+    if log.last is None:
         return spark.createDataFrame([], f"{key} bigint, n_records bigint, total_cents bigint")
-    return spark.read.parquet(snap[1])
+    return _committed(spark, totals_root, log)
+
+
+def _committed(spark: SparkSession, root: str, log: _DayLog) -> DataFrame:
+    return spark.read.parquet(dict(complete_snapshots(spark, root))[log.last])
 
 
 def _add_totals(prev: DataFrame, delta: DataFrame, key: str) -> DataFrame:
@@ -114,25 +138,23 @@ def merge_current_values(
 
     Batches are calendar days of ``time_col``.  A row replaces the stored row
     of its key only with a higher version, so batch order does not matter
-    and a rerun changes nothing.  Rows with a null key are set aside in
-    ``<state_root>/null_keys``.
+    and a day may be merged again.  Rows with a null key are set aside in
+    ``<state_root>/null_keys``, again with each merge of their day.
     """
     spark = rows.sparkSession
     state, nulls_root = f"{state_root}/current", f"{state_root}/null_keys"
-    rows = rows.withColumn("__day", F.to_date(time_col))
-    committed = latest_snapshot(spark, state)
-    last = committed[0] if committed else None
-    for group in _chunks(_pending_days(rows, "__day", last), batches_per_commit):
-        seq = _day_seq(group[-1])
-        batch = rows.filter(F.col("__day").isin(group)).drop("__day")
-        write_snapshot(batch.filter(F.col(key).isNull()), nulls_root, seq=seq)
+    log = _DayLog(spark, state_root, state, nulls_root)
+    for days in log.changed(rows, time_col, batches_per_commit):
+        batch = _of_days(rows, time_col, days)
+        write_snapshot(batch.filter(F.col(key).isNull()), nulls_root, seq=log.next)
         best = agg.last_value_by_key(batch, key, version, list(cols))
-        if last is not None:
-            prev = spark.read.parquet(latest_snapshot(spark, state)[1])
-            best = agg.last_value_by_key(prev.unionByName(best), key, version, list(cols))
-        write_snapshot(best, state, seq=seq)
-        last = seq
-    return spark.read.parquet(latest_snapshot(spark, state)[1])
+        if log.last is not None:
+            best = agg.last_value_by_key(_committed(spark, state, log).unionByName(best), key, version, list(cols))
+        write_snapshot(best, state, seq=log.next)
+        log.commit(days)
+    if log.last is None:
+        return agg.last_value_by_key(rows.limit(0), key, version, list(cols))
+    return _committed(spark, state, log)
 
 
 # -- jobs over the project's tables -------------------------------------------
