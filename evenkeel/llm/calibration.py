@@ -12,11 +12,11 @@ def probability(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def bias_for_cut(logits: np.ndarray, y: np.ndarray, cut: float) -> float:
+def bias_for_cut(logits: np.ndarray, y: np.ndarray, cut: float, most_wrong: float = 1.0) -> float:
     """What to add to ``logits`` so that score ``cut`` separates the classes best.
 
-    Best is the highest Matthews correlation with the 0/1 labels ``y``,
-    which treats a rare class and a common one alike.  If no line separates
+    Best is the highest Matthews correlation with the 0/1 labels ``y``
+    among lines that put at most ``most_wrong`` of class 0 on the upper side.  If no line separates
     them at all, every score falls on the common class's side.
     """
     order = np.argsort(-logits, kind="stable")
@@ -27,8 +27,9 @@ def bias_for_cut(logits: np.ndarray, y: np.ndarray, cut: float) -> float:
     spread = np.sqrt(np.maximum(taken * (n - taken), 1) * max(pos * (n - pos), 1))
     correlation = (n * hits - taken * pos) / spread
     ends = np.append(np.diff(ranked) != 0, True)
-    best = int(np.argmax(np.where(ends, correlation, -2)))
-    if correlation[best] <= 1e-9:
+    allowed = ends & (taken - hits <= most_wrong * (n - pos))
+    best = int(np.argmax(np.where(allowed, correlation, -2)))
+    if not allowed[best] or correlation[best] <= 1e-9:
         line = ranked[-1] - 1 if 2 * pos > n else ranked[0] + 1
         return float(math.log(cut / (1 - cut)) - line)
     line = (ranked[best] + ranked[min(best + 1, n - 1)]) / 2

@@ -141,30 +141,26 @@ def train_toxicity(
     dictionary_bytes: int = 60_000,
     least_gain: float = 60.0,
     cut: float = 0.7,
+    most_wrong: float = 0.01,
 ) -> ToxicityModel:
     """Fit the dictionaries and weights on ``sample`` (``text``, ``label`` 1 if toxic).
 
     The sample is collected, so it must be bounded (see ``labelled_sample``).
-    Dictionaries made from either half measure the other half, which
-    calibrates the score; the final dictionaries use all of it.
-    Scores from ``cut`` on mean toxic.  Without texts of both classes every
+    One half makes the dictionaries; the other, measured with them,
+    calibrates the score.
+    Scores from ``cut`` on mean toxic; at most ``most_wrong`` of the ordinary
+    texts of the sample reach it.  Without texts of both classes every
     text scores close to 0.
     """
     data = sorted(((r.text or "").encode(), r.label) for r in sample.collect())
     if len({y for _, y in data}) < 2:
         return ToxicityModel(b"", b"", window_words, (-30.0, 0.0, 0.0, 0.0))
-    halves = []
-    for part in (data[::2], data[1::2]):
-        halves.append(_dictionaries(*([t for t, y in part if y == k] for k in (0, 1)), dictionary_bytes, least_gain))
-    x, y = [], []
-    for (ordinary, toxic), part in zip(halves, (data[1::2], data[::2]), strict=True):
-        meter = _Meter(ToxicityModel(ordinary, toxic, window_words, ()))
-        x += [meter.features(t) for t, _ in part]
-        y += [k for _, k in part]
-    x, y = np.array(x), np.array(y, float)
+    ordinary, toxic = _dictionaries(*([t for t, y in data[::2] if y == k] for k in (0, 1)), dictionary_bytes, least_gain)
+    meter = _Meter(ToxicityModel(ordinary, toxic, window_words, ()))
+    x = np.array([meter.features(t) for t, _ in data[1::2]])
+    y = np.array([label for _, label in data[1::2]], float)
     bias, *slopes = _fit_weights(x, y)
-    bias += bias_for_cut(bias + x @ np.array(slopes), y, cut)
-    ordinary, toxic = _dictionaries(*([t for t, y in data if y == k] for k in (0, 1)), dictionary_bytes, least_gain)
+    bias += bias_for_cut(bias + x @ np.array(slopes), y, cut, most_wrong)
     return ToxicityModel(ordinary, toxic, window_words, (bias, *slopes))
 
 
