@@ -181,8 +181,8 @@ def test_quality_measures_and_votes(spark):
 
 def test_classifiers_learn_what_they_are_shown(spark):
     # "vileword" and "foulname" are made up for the test.
-    plain = [(i, " ".join(_prose(60)), 0) for i in range(200)]
-    toxic = [(1000 + i, " ".join([*_prose(50), "vileword", "foulname", *_prose(5), "vileword"]), 1) for i in range(80)]
+    plain = [(i, " ".join(_prose(60)), 0) for i in range(800)]
+    toxic = [(1000 + i, " ".join([*_prose(50), "vileword", "foulname", *_prose(5), "vileword"]), 1) for i in range(400)]
     model = train_toxicity(spark.createDataFrame(plain[::2] + toxic[::2], "doc_id long, text string, label int"), least_gain=20.0)
     rest = spark.createDataFrame(plain[1::2] + toxic[1::2], "doc_id long, text string, label int")
     scored = rest.select("label", (toxicity_score(F.col("text"), model) >= 0.7).cast("int").alias("said")).collect()
