@@ -31,6 +31,8 @@ KEY_BYTES = 20
 _RUN = 1 << 12
 #: Starts handled at once, which bounds the memory that a long text takes.
 _PIECE = 1 << 20
+#: Texts handled at once, so that few are held as Python objects beside their Arrow batch.
+_ROWS = 64
 #: Largest table of places, in bytes, that is sent whole to every task.
 _SENT_BYTES = 64_000_000
 _BASE = 0x9E3779B97F4A7C15
@@ -106,16 +108,10 @@ def _rows(docs: DataFrame, schema: str, make: Callable[..., tuple[np.ndarray | l
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
-            texts = utf8(batch.column(1))
-            rest = [c.to_pylist() for c in batch.columns[2:]]
-            # Small outputs keep the memory of long texts bounded.
-            for start in range(0, len(texts), 64):
-                made, repeat = [], []
-                for i in range(start, min(start + 64, len(texts))):
-                    made.append(make(texts[i], *(r[i] for r in rest)))
-                    repeat.append(len(made[-1][0]))
-                take = np.repeat(np.arange(start, start + len(repeat)), repeat)
+            for start in range(0, batch.num_rows, _ROWS):
+                ids, texts, *rest = batch.slice(start, _ROWS).columns
+                made = [make(*row) for row in zip(utf8(texts), *(c.to_pylist() for c in rest), strict=True)]
+                take = np.repeat(np.arange(len(made)), [len(part[0]) for part in made])
                 columns = [
                     pa.array([x for one in part for x in one], pa.binary()) if isinstance(part[0], list)
                     else pa.array(np.concatenate(part).astype(np.int64))
@@ -229,6 +225,18 @@ def merged_spans(places: list[int], length: int) -> list[int]:
     return spans
 
 
+def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """What is left of each text without its spans, its size in bytes and the number of its spans."""
+    kept, sizes, runs = [], [], []
+    for text, held in zip(utf8(texts), spans.to_pylist(), strict=True):
+        edges = [0, *(held or []), len(text)]
+        kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+        sizes.append(len(text))
+        runs.append(len(edges) // 2 - 1)
+    columns = [pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(runs, pa.int64())]
+    return pa.StructArray.from_arrays(columns, ["kept", "n", "spans"])
+
+
 def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 2) -> DataFrame:
     """Add ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans`` to each row of ``docs``.
 
@@ -262,16 +270,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 2) -> Data
     spans = places.select("doc_id", merged("places").alias("__spans")).checkpoint()
 
     @F.arrow_udf("kept binary, n long, spans long")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kept, sizes, runs = [], [], []
-        for text, held in zip(utf8(texts), spans.to_pylist(), strict=True):
-            edges = [0, *(held or []), len(text)]
-            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-            sizes.append(len(text))
-            runs.append(len(edges) // 2 - 1)
-        return pa.StructArray.from_arrays(
-            [pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(runs, pa.int64())], ["kept", "n", "spans"]
-        )
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, held in batches:
+            for start in range(0, len(texts), _ROWS):
+                yield without_spans(texts.slice(start, _ROWS), held.slice(start, _ROWS))
 
     joined = broadcast_join(docs, spans, "doc_id", "left", max_bytes=_SENT_BYTES)
     out = joined.withColumn("__cut", cut("text", "__spans")).withColumns({
