@@ -130,69 +130,54 @@ def split_aggregate(
     return hot_part.unionByName(cold_part)
 
 
+def bounded_partials(
+    df: DataFrame, key: str, aggs: list[Agg], max_group_rows: int, salt_by: list[str] | None = None
+) -> DataFrame:
+    """Partial aggregates per key and ``__salt``, each of at most ``max_group_rows`` rows.
+
+    ``__p___rows`` tells each group's rows.  Keys within the limit (the null
+    key is one, too) are not salted.  A heavier key is spread by a hash of
+    ``salt_by``.  Where that leaves a group above the limit, since many of
+    its rows are equal, the group's rows are numbered and cut into blocks.
+    """
+    aggs = [*aggs, Agg("rows", None, "__rows")]
+    counts = key_counts(df.select(F.col(key).alias("__key")), "__key", "__n")
+    # Twice the salts that would just do, so that hardly a group exceeds the limit by chance.
+    salts = F.ceil(2 * F.col("__n") / max_group_rows).cast("int").alias("__s")
+    heavy = counts.where(F.col("__n") > max_group_rows).select("__key", salts).checkpoint()
+    side = F.broadcast(heavy) if heavy.count() <= DEFAULT_BROADCAST_ROWS else heavy
+    sized = df.join(side, F.col(key).eqNullSafe(F.col("__key")), "left")
+    salt = F.pmod(F.xxhash64(*(salt_by or df.columns)), F.coalesce("__s", F.lit(1)))
+    salted = sized.select(*df.columns, salt.alias("__salt"))
+    partials = _partials(salted, key, aggs).checkpoint()
+    over = partials.where(F.col("__p___rows") > max_group_rows)
+    if over.isEmpty():
+        return partials
+    names = over.select(F.col(key).alias("__key"), F.col("__salt").alias("__over"))
+    same = F.col(key).eqNullSafe(F.col("__key")) & (F.col("__salt") == F.col("__over"))
+    # The numbers are written down, so a task that runs again sees the same ones.
+    rows = salted.join(names, same, "left_semi").withColumn("__row", F.monotonically_increasing_id()).checkpoint()
+    blocks = rows.withColumn("__salt", -1 - F.floor(F.col("__row") / max_group_rows))
+    return partials.where(F.col("__p___rows") <= max_group_rows).unionByName(_partials(blocks, key, aggs))
+
+
+def _partials(salted: DataFrame, key: str, aggs: list[Agg]) -> DataFrame:
+    return salted.groupBy(key, "__salt").agg(*[p for a in aggs for p in a.partial("__p_")])
+
+
 def recursive_salt_aggregate(
     df: DataFrame,
     key: str,
     aggs: list[Agg],
     max_group_rows: int = 50_000,
     salt_by: list[str] | None = None,
-    max_rounds: int = 12,
 ) -> DataFrame:
     """Aggregate per key with as many salts per key as its size needs.
 
-    Keys with at most ``max_group_rows`` rows are not salted: their single
-    first-stage group is within the limit.  A heavier key (the null key
-    included) starts with ``ceil(rows / max_group_rows)`` salts; while one of
-    its first-stage groups still holds more rows than the limit, its salts
-    are doubled and its first stage is redone.  The table of heavy keys has
-    at most ``rows / max_group_rows`` entries, so it is sent whole to every
-    task.  ``salt_by`` must tell apart the rows of a key.
+    No first-stage group has more than ``max_group_rows`` rows, see
+    :func:`bounded_partials`; equals :func:`aggregate`.
     """
-    salt_by = salt_by or list(df.columns)
-    # A null-safe join key: (is the key null, the key or a filler value).
-    filler = F.lit(0).cast(df.schema[key].dataType)
-    jk = ["__kn", "__kv"]
-    kdf = df.withColumn("__kn", F.col(key).isNull()).withColumn(
-        "__kv", F.coalesce(F.col(key), filler)
-    )
-    stage_aggs = list(aggs) + [Agg("rows", None, "__rows")]
-    salt_table = (
-        key_counts(kdf, jk, "__n")
-        .filter(F.col("__n") > max_group_rows)
-        .select(*jk, F.ceil(F.col("__n") / F.lit(max_group_rows)).cast("int").alias("__s"))
-        .checkpoint(eager=True)
-    )
-    n_heavy = salt_table.count()
-    if n_heavy == 0:
-        return aggregate(df, [key], aggs)
-    if n_heavy > DEFAULT_BROADCAST_ROWS:
-        raise ValueError(f"{n_heavy} keys exceed {max_group_rows} rows; raise max_group_rows")
-    heavy_keys = F.broadcast(salt_table.select(*jk))
-    light = kdf.join(heavy_keys, jk, "left_anti")
-    done = light.withColumn("__salt", F.lit(0)).groupBy(*jk, key, "__salt").agg(
-        *[p for a in stage_aggs for p in a.partial("__p_")]
-    )
-    todo = kdf.join(heavy_keys, jk, "left_semi")
-    for round_no in range(max_rounds):
-        salted = todo.join(F.broadcast(salt_table), jk)
-        salt = F.pmod(F.xxhash64(F.lit(round_no), *[F.col(c) for c in salt_by]), F.col("__s"))
-        partials = (
-            salted.withColumn("__salt", salt.cast("int"))
-            .groupBy(*jk, key, "__salt")
-            .agg(*[p for a in stage_aggs for p in a.partial("__p_")])
-            .checkpoint(eager=True)
-        )
-        over = partials.filter(F.col("__p___rows") > max_group_rows).select(*jk).distinct()
-        over = over.join(salt_table, jk).select(*jk, (F.col("__s") * 2).alias("__s"))
-        over = over.checkpoint(eager=True)
-        done = done.unionByName(partials.join(F.broadcast(over.select(*jk)), jk, "left_anti"))
-        if over.isEmpty():
-            break
-        todo = todo.join(F.broadcast(over.select(*jk)), jk, "left_semi")
-        salt_table = over
-    else:
-        raise RuntimeError("salting did not bring every group under the row limit")
-    return merge_partials(done, [key], aggs)
+    return merge_partials(bounded_partials(df, key, aggs, max_group_rows, salt_by), [key], aggs)
 
 
 def group_values(
@@ -214,6 +199,17 @@ def group_values(
         return df.groupBy(key).agg(
             F.count(F.lit(1)).alias("n_rows"), F.sort_array(F.collect_list(value)).alias("vals")
         )
+    return salted_group_values(df, key, value, salts, salt_by).select(key, "n_rows", "vals")
+
+
+def salted_group_values(
+    df: DataFrame, key: str, value: str, salts: int, salt_by: list[str] | None = None
+) -> DataFrame:
+    """:func:`group_values` from sorted lists per salt, and what these took over.
+
+    ``n_parts`` is the number of non-empty lists merged into ``vals`` and
+    ``largest_part`` the length of the longest.
+    """
     salt_by = salt_by or list(df.columns)
     partial = (
         df.withColumn("__salt", hash_salt(salts, *salt_by))
@@ -223,6 +219,8 @@ def group_values(
     return partial.groupBy(key).agg(
         F.sum("__n").cast("bigint").alias("n_rows"),
         F.sort_array(F.flatten(F.collect_list("__vals"))).alias("vals"),
+        F.count_if(F.size("__vals") > 0).cast("int").alias("n_parts"),
+        F.max(F.size("__vals")).cast("bigint").alias("largest_part"),
     )
 
 

@@ -15,15 +15,19 @@ clashing non-key columns first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.salt import hash_salt, salt_route
 from evenkeel.operators.aggregate import last_value_by_key
-from evenkeel.operators.profile import collect_hot_key_sizes, split_hot_cold
+from evenkeel.operators.profile import collect_hot_key_sizes, fair_salts, key_is_in, not_null
 from evenkeel.operators.salt import replicate
 from evenkeel.session import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 SALTABLE_JOINS = ("inner", "left", "left_outer", "left_semi", "left_anti")
 
 
@@ -39,15 +43,20 @@ def _free(base: str, *dfs: DataFrame) -> str:
     return name
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    """A row's size estimated from its values' text length."""
+    width = F.lit(0)
+    for c in df.columns:
+        width = width + F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + F.lit(8)
+    return width
+
+
 def estimate_size(df: DataFrame) -> tuple[int, int]:
     """(rows, bytes) of a DataFrame, bytes estimated from the values' text length.
 
     One aggregation pass; meant for the small side of a join.
     """
-    width = F.lit(0)
-    for c in df.columns:
-        width = width + F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + F.lit(8)
-    row = df.agg(F.count(F.lit(1)).alias("r"), F.sum(width).alias("b")).first()
+    row = df.agg(F.count(F.lit(1)).alias("r"), F.sum(_row_bytes(df)).alias("b")).first()
     return int(row["r"]), int(row["b"] or 0)
 
 
@@ -65,16 +74,18 @@ def fits_broadcast(
 HASH_SHARE_BYTES = 64 * 1024 * 1024
 
 
-def _placed_join_hint(right: DataFrame, copies: int, partitions: int) -> str:
+def _placed_join_hint(right: DataFrame, keys: list[str], copies: int, partitions: int) -> str:
     """Join strategy inside co-placed partitions, from the measured right side.
 
-    Each partition receives about ``bytes * copies / partitions`` of the
-    right side.  A small share is hashed in memory (no sort of the skewed
-    left side); a large one goes to a sort-merge join, which spills.  Never a
-    broadcast, which would leave the left side's placement unused.
+    A partition receives about ``bytes * copies / partitions`` of the right
+    side, and the whole of its largest key on top of that.  A small share is
+    hashed in memory (no sort of the skewed left side); a large one goes to a
+    sort-merge join, which spills.  Never a broadcast, which would leave the
+    left side's placement unused.
     """
-    _, size = estimate_size(right)
-    share = size * min(copies, partitions) / partitions
+    per_key = right.groupBy(*keys).agg(F.sum(_row_bytes(right)).alias("__bytes"))
+    size = per_key.agg(F.sum("__bytes").alias("all"), F.max("__bytes").alias("largest")).first()
+    share = (size["all"] or 0) * min(copies, partitions) / partitions + (size["largest"] or 0)
     return "shuffle_hash" if share <= HASH_SHARE_BYTES else "merge"
 
 
@@ -83,6 +94,12 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: str | list[str], how: st
     return left.join(right, _keys(on), how)
 
 
+def _matchable(right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """What a left row can match: no null keys, and for a semi or anti join each key once."""
+    right = right.where(not_null(keys))
+    return right.select(*keys).distinct() if how in ("left_semi", "left_anti") else right
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -111,22 +128,55 @@ def salted_join(
     pid = _free("pid", left, right)
     salt_by = salt_by or list(left.columns)
     lhs = left.withColumn(salt, hash_salt(salts, *salt_by))
-    if how in ("left_semi", "left_anti"):
-        right = right.select(*keys).distinct()
+    right = _matchable(right, keys, how)
     rhs = replicate(right, salts, salt)
     lhs = lhs.withColumn(pid, salt_route(keys, salt, parts)).repartitionById(parts, pid)
     rhs = rhs.withColumn(pid, salt_route(keys, salt, parts)).repartitionById(parts, pid)
-    out = lhs.join(rhs.hint(_placed_join_hint(right, salts, parts)), [pid, *keys, salt], how)
+    out = lhs.join(rhs.hint(_placed_join_hint(right, keys, salts, parts)), [pid, *keys, salt], how)
     out = out.drop(pid, salt)
     if how in ("left_semi", "left_anti"):
         return out.select(*left.columns)
     return out
 
 
+def _join_with_salts(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    how: str,
+    salts_per_key: DataFrame,
+    salt_by: list[str] | None,
+    partitions: int,
+) -> DataFrame:
+    """Join in which ``salts_per_key`` (the keys and ``__salts``) says how far each key spreads.
+
+    Keys it does not list have one salt.  Left rows with a null key match
+    nothing, so they are spread over all partitions, or dropped where the
+    join drops them.  The table is sent to every task.
+    """
+    salt = _free("salt", left, right)
+    pid = _free("pid", left, right)
+    matches = not_null(keys)
+    columns = left.columns
+    if how in ("inner", "left_semi"):
+        left = left.where(matches)
+    right = _matchable(right, keys, how)
+    listed = F.broadcast(salts_per_key)
+    n = F.when(matches, F.coalesce("__salts", F.lit(1))).otherwise(partitions)
+    row = F.xxhash64(*[F.col(c) for c in salt_by or columns])
+    lhs = left.join(listed, keys, "left").withColumn(salt, F.pmod(row, n).cast("int")).drop("__salts")
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce("__salts", F.lit(1)) - 1))
+    rhs = right.join(listed, keys, "left").withColumn(salt, copies).drop("__salts")
+    lhs = lhs.withColumn(pid, salt_route(keys, salt, partitions)).repartitionById(partitions, pid)
+    rhs = rhs.withColumn(pid, salt_route(keys, salt, partitions)).repartitionById(partitions, pid)
+    out = lhs.join(rhs.hint("merge"), [pid, *keys, salt], how).drop(pid, salt)
+    return out.select(*columns) if how in ("left_semi", "left_anti") else out
+
+
 def sized_salted_join(
     left: DataFrame,
     right: DataFrame,
-    on: str,
+    on: str | list[str],
     how: str = "inner",
     rows_per_task: int = 2_000_000,
     salt_by: list[str] | None = None,
@@ -135,44 +185,25 @@ def sized_salted_join(
     """One join in which each key gets as many salts as its left rows need.
 
     A counting pass over the left keys (map-side combined) finds the keys
-    with more than ``rows_per_task`` rows; such a key gets
-    ``ceil(rows / rows_per_task)`` salts, its left rows one salt each and its
-    right rows one copy per salt.  All other keys keep salt 0 and a single
-    copy.  Both sides are placed by ``pmod(hash(key) + salt, partitions)``
-    and joined without a further shuffle.  The heavy-key table has at most
-    ``rows / rows_per_task`` entries and is sent whole to every task.
+    that hold more than a task's load: ``rows_per_task`` rows, or an even
+    share of all rows where that is more.  Such a key gets one salt per load,
+    its left rows one salt each and its right rows one copy per salt.  All
+    other keys keep a single copy.  Both sides are placed by
+    ``pmod(hash(key) + salt, partitions)`` and joined without a further
+    shuffle.
     """
     if how not in SALTABLE_JOINS:
         raise ValueError(f"a salted join cannot be a {how} join")
-    spark = left.sparkSession
-    parts = partitions or shuffle_partitions(spark)
-    salt = _free("salt", left, right)
-    pid = _free("pid", left, right)
-    n = _free("salts", left, right)
-    salt_by = salt_by or list(left.columns)
-    counts = left.filter(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("__rows"))
-    heavy = counts.filter(F.col("__rows") > rows_per_task).select(
-        on, F.ceil(F.col("__rows") / F.lit(rows_per_task)).cast("int").alias(n)
-    ).checkpoint(eager=True)
-    n_heavy = heavy.count()
-    if n_heavy > DEFAULT_BROADCAST_ROWS:
-        raise ValueError(f"{n_heavy} keys exceed {rows_per_task} rows; raise rows_per_task")
-    heavy = F.broadcast(heavy)
-    per_key = F.coalesce(F.col(n), F.lit(1))
-    lhs = left.join(heavy, on, "left").withColumn(
-        salt, F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), per_key).cast("int")
-    ).drop(n)
-    if how in ("left_semi", "left_anti"):
-        right = right.select(on).distinct()
-    rhs = right.join(heavy, on, "left").withColumn(
-        salt, F.explode(F.sequence(F.lit(0), per_key - 1))
-    ).drop(n)
-    lhs = lhs.withColumn(pid, salt_route([on], salt, parts)).repartitionById(parts, pid)
-    rhs = rhs.withColumn(pid, salt_route([on], salt, parts)).repartitionById(parts, pid)
-    out = lhs.join(rhs.hint("merge"), [pid, on, salt], how).drop(pid, salt)
-    if how in ("left_semi", "left_anti"):
-        return out.select(*left.columns)
-    return out
+    keys = _keys(on)
+    parts = partitions or shuffle_partitions(left.sparkSession)
+    heavy = fair_salts(left, keys, parts, rows_per_task, "__salts")
+    return _join_with_salts(left, right, keys, how, heavy, salt_by, parts)
+
+
+def hot_key_salts(sized: list[tuple[object, int]], salts: int) -> dict[object, int]:
+    """``salts`` for the most frequent key, and for the others in proportion to their rows."""
+    top = max((rows for _, rows in sized), default=0)
+    return {key: max(1, round(salts * rows / max(top, 1))) for key, rows in sized}
 
 
 def split_skew_join(
@@ -191,28 +222,34 @@ def split_skew_join(
     """Salt only the hot keys' rows; join the others plainly; append both.
 
     ``hot`` defaults to the ``k`` most frequent keys of a ``fraction`` sample
-    of ``left``, picked once.  With ``salts`` None the salt count follows the
-    hottest key's estimated rows, ``rows_per_task`` per salt (at least one).
-    The result equals the plain join whichever keys are picked, also when a
-    picked key is absent on the right or the sample is empty.
+    of ``left``, picked once; the first gets ``salts`` salts and the others
+    fewer, in proportion to their sampled rows.  Given keys get ``salts``
+    each.  With ``salts`` None the first key's salts follow its estimated
+    rows, ``rows_per_task`` per salt (at least one).  Rows with a null key
+    are spread like a hot key's.  The picked keys are logged.  The result
+    equals the plain join whichever keys are picked, also when a picked key
+    is absent on the right or the sample is empty.
     """
     if how not in SALTABLE_JOINS:
         raise ValueError(f"a split join cannot be a {how} join")
     if hot is None:
         sized = collect_hot_key_sizes(left, on, k, fraction, seed)
-        hot = [key for key, _ in sized]
         if salts is None:
-            top = max((rows for _, rows in sized), default=0)
-            salts = max(1, -(-top // rows_per_task))
-    if salts is None:
+            salts = max(1, -(-max((rows for _, rows in sized), default=0) // rows_per_task))
+        per_key = hot_key_salts(sized, salts)
+    elif salts is None:
         raise ValueError("give salts when the hot keys are given")
-    if not hot:
+    else:
+        per_key = dict.fromkeys(hot, salts)
+    log.info("salts of the hot keys: %s", per_key)
+    if not per_key and how in ("inner", "left_semi"):
         return left.join(right, on, how)
-    lhot, lcold = split_hot_cold(left, on, hot)
-    rhot, rcold = split_hot_cold(right, on, hot)
-    hot_part = salted_join(lhot, rhot, on, how, salts, salt_by, partitions=salts)
-    cold_part = lcold.join(rcold, on, how)
-    return hot_part.unionByName(cold_part)
+    spark = left.sparkSession
+    table = spark.createDataFrame(list(per_key.items()), f"`{on}` {left.schema[on].dataType.simpleString()}, __salts int")
+    apart = key_is_in(on, list(per_key)) | F.col(on).isNull()
+    parts = max([shuffle_partitions(spark), *per_key.values()])
+    hot_part = _join_with_salts(left.where(apart), right.where(apart), [on], how, table, salt_by, parts)
+    return hot_part.unionByName(left.where(~apart).join(right.where(~apart), on, how))
 
 
 def broadcast_join(
@@ -223,6 +260,7 @@ def broadcast_join(
     max_rows: int = DEFAULT_BROADCAST_ROWS,
     max_bytes: int = DEFAULT_BROADCAST_BYTES,
     size_of: DataFrame | None = None,
+    rows_per_task: int = 2_000_000,
 ) -> DataFrame:
     """Join with ``small`` sent whole to every task when its size allows.
 
@@ -234,10 +272,8 @@ def broadcast_join(
     keys = _keys(on)
     if fits_broadcast(size_of if size_of is not None else small, max_rows, max_bytes):
         out = big.join(F.broadcast(small), keys, how)
-    elif len(keys) != 1:
-        out = big.join(small, keys, how)
     else:
-        out = sized_salted_join(big, small, keys[0], how)
+        out = sized_salted_join(big, small, keys, how, rows_per_task)
     if how in ("left_semi", "left_anti"):
         return out.select(*big.columns)
     return out

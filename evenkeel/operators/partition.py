@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evenkeel.functions.placement import PINNED_PARTITIONS, pinned_pid
+from evenkeel.functions.salt import salt_route
 from evenkeel.operators import greedy
 from evenkeel.operators.greedy import run_start_loads
 from evenkeel.operators.ordering import rank_rows
@@ -60,25 +61,19 @@ def adaptive_parallelism(
 ) -> DataFrame:
     """Repartition by key into ``max(1, ceil(rows / target_rows))`` partitions.
 
-    Rows of one key stay together, except a key holding more than
-    ``target_rows`` rows, which is spread over ``ceil(its rows / target)``
-    hash salts.  Costs one counting pass; the table of oversized keys has at
-    most ``rows / target_rows`` entries and is sent to every task.
+    Rows of one key (null is one, too) stay together, except a key holding
+    more than ``target_rows`` rows, which is spread over
+    ``ceil(its rows / target_rows)`` partitions.  Costs one counting pass;
+    fewer keys are oversized than there are partitions, so their table is
+    sent to every task.
     """
-    salt_by = salt_by or list(df.columns)
-    counts = key_counts(df, key, "__n").checkpoint(eager=True)
-    rows = counts.agg(F.sum("__n")).first()[0] or 0
-    n = partitions_for(rows, target_rows)
-    big = counts.filter((F.col("__n") > target_rows) & F.col(key).isNotNull()).select(
-        key, F.ceil(F.col("__n") / F.lit(target_rows)).cast("int").alias("__s")
-    )
-    # At most rows / target_rows keys; counted before it is sent to every task.
-    n_big = big.count()
-    if n_big > DEFAULT_BROADCAST_ROWS:
-        raise ValueError(f"{n_big} keys exceed {target_rows} rows; raise target_rows")
-    salted = df.join(F.broadcast(big), key, "left")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.coalesce(F.col("__s"), F.lit(1)))
-    return salted.repartition(n, F.col(key), salt).select(*df.columns)
+    counts = key_counts(df.select(F.col(key).alias("__key")), "__key", "__n").checkpoint(eager=True)
+    n = partitions_for(counts.agg(F.sum("__n")).first()[0] or 0, target_rows)
+    salts = F.ceil(F.col("__n") / F.lit(target_rows)).cast("int")
+    big = counts.filter(F.col("__n") > target_rows).select("__key", salts.alias("__s"))
+    sized = df.join(F.broadcast(big), F.col(key).eqNullSafe(F.col("__key")), "left")
+    salt = F.pmod(F.xxhash64(*(salt_by or df.columns)), F.coalesce("__s", F.lit(1)))
+    return place_by_id(sized, salt_route([key], salt, n), n, "__pid").select(*df.columns)
 
 
 def balanced_key_placement(df: DataFrame, key: str, partitions: int = 12) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from evenkeel.operators.ordering import rank_rows
@@ -50,6 +50,21 @@ def key_counts(df: DataFrame, keys: str | list[str], name: str = "n") -> DataFra
     return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(name))
 
 
+def fair_salts(df: DataFrame, keys: list[str], partitions: int, rows_per_task: int, name: str) -> DataFrame:
+    """Keys that hold more rows than a task should, and in ``name`` how many tasks they need.
+
+    A task's load is ``rows_per_task`` rows, or an even share of all rows
+    where that is more.  Fewer than ``partitions`` keys can exceed an even
+    share, so the table stays small however large ``df`` is, and no key needs
+    more than ``partitions`` tasks.  Null keys are left out.
+    """
+    seen = Observation()
+    counts = key_counts(df, keys, "__rows").observe(seen, F.sum("__rows").alias("rows"))
+    large = counts.where(not_null(keys) & (F.col("__rows") > rows_per_task)).checkpoint()
+    load = max(rows_per_task, -(-(seen.get["rows"] or 0) // partitions))
+    return large.where(F.col("__rows") > load).select(*keys, F.ceil(F.col("__rows") / load).cast("int").alias(name))
+
+
 def key_frequency(df: DataFrame, key: str) -> DataFrame:
     """Rows per key ranked by count descending, then key, null key last among equals."""
     counts = key_counts(df, key)

@@ -19,6 +19,8 @@ from evenkeel.operators import partition as part
 from evenkeel.operators import profile as prof
 from evenkeel.operators.records import dedup_records, quality_report
 from evenkeel.operators import salt as salting
+from evenkeel.session import input_tag, job_dir
+from evenkeel.sources.sink import write_table
 from evenkeel.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -134,9 +136,11 @@ def drop_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_hot_cold(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the given hot keys and all other rows, tagged by side."""
+    """Rows of the given hot keys and all other rows, stored as two tables and read back tagged by side."""
     df = left_pairs(spark, folder).select("rec_id", KEY)
+    root = job_dir(spark, input_tag(folder), "split")
     hot, cold = prof.split_hot_cold(df, KEY, GIVEN_HOT_KEYS)
+    hot, cold = write_table(hot, f"{root}/hot"), write_table(cold, f"{root}/cold")
     return hot.withColumn("side", F.lit("hot")).unionByName(cold.withColumn("side", F.lit("cold")))
 
 
@@ -206,6 +210,20 @@ def group_values(spark: SparkSession, folder: str) -> DataFrame:
     return agg.group_values(left_pairs(spark, folder), KEY, "value", salts=10, salt_by=["rec_id"])
 
 
+def salted_group_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key's sorted values, with the number and greatest length of the partial lists over 10 salts."""
+    return agg.salted_group_values(left_pairs(spark, folder), KEY, "value", 10, ["rec_id"])
+
+
+def group_values_by_width(spark: SparkSession, folder: str, partitions: int = 24) -> DataFrame:
+    """Every key's sorted values, grouped in ``partitions`` partitions; ``pid`` tells which one holds the key."""
+    placed = part.place_by_id(left_pairs(spark, folder), F.pmod(F.hash(KEY), F.lit(partitions)), partitions)
+    grouped = placed.groupBy("pid", KEY).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sort_array(F.collect_list("value")).alias("vals")
+    )
+    return grouped.select(KEY, "pid", "n_rows", "vals")
+
+
 def last_value_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of each right_pairs key."""
     return agg.last_value_by_key(right_pairs(spark, folder), KEY, "version", ["value", "updated_at"])
@@ -252,15 +270,20 @@ def broadcast_multi_join(spark: SparkSession, folder: str) -> DataFrame:
     return J.broadcast_join(_left_side(spark, folder), right, KEY, "inner").select(*_JOIN_COLS)
 
 
-def broadcast_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def broadcast_lookup(spark: SparkSession, folder: str, **limits: int) -> DataFrame:
     """Each left row with its key's current right version and value."""
     right = right_pairs(spark, folder).select(
         KEY, F.col("version").alias("right_version"), F.col("value").alias("right_value")
     )
-    out = J.broadcast_lookup(_left_side(spark, folder), right, KEY, "right_version", ["right_value"])
+    out = J.broadcast_lookup(_left_side(spark, folder), right, KEY, "right_version", ["right_value"], **limits)
     return out.select(KEY, "rec_id", "left_value", "right_version", "right_value")
 
 
+def broadcast_fallback_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The same lookup with at most 100 rows sent to every task, so keys are salted by their size instead."""
+    return broadcast_lookup(spark, folder, max_rows=100, rows_per_task=500)
+
+
 def membership_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Left rows whose key occurs in right_pairs."""
     return J.membership_filter(left_pairs(spark, folder), right_pairs(spark, folder), KEY)
@@ -301,6 +324,12 @@ def split_skew_join(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(*_JOIN_COLS)
 
 
+def multi_hot_split_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Inner join salting the five sampled hottest keys, each in proportion to its rows."""
+    out = J.split_skew_join(_left_side(spark, folder), _right_side(spark, folder), KEY, "inner", k=5, salt_by=["rec_id"])
+    return out.select(*_JOIN_COLS)
+
+
 def sized_salted_join(spark: SparkSession, folder: str, rows_per_task: int = 500) -> DataFrame:
     """Inner join where each key's salts follow its exact left row count."""
     out = J.sized_salted_join(_left_side(spark, folder), _right_side(spark, folder), KEY, "inner", rows_per_task, ["rec_id"])
