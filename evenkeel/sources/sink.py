@@ -112,34 +112,7 @@ def write_table(df: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.format(fmt).schema(df.schema).load(path)
 
 
-# -- append-only outputs -------------------------------------------------------
-#
-# An append-only output is a root of numbered parts (one snapshot folder per
-# batch) plus, optionally, a compacted copy under ``<root>/_compacted`` that
-# holds every part up to its own sequence number.  Readers take the compacted
-# copy and only the parts after it, so compaction bounds what a read opens
-# without deleting anything.
-
-
 def read_parts(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Every row appended under ``root``: the compacted copy plus later parts."""
-    compacted = latest_snapshot(spark, f"{root}/_compacted")
-    upto = compacted[0] if compacted else -1
-    paths = [p for s, p in _snapshot_names(spark, root) if s > upto and _complete(spark, p)]
-    if compacted:
-        paths = [compacted[1]] + paths
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def compact_parts(spark: SparkSession, root: str, schema: str) -> str | None:
-    """Write every part so far as one compacted copy; return its folder.
-
-    The copy is numbered by the last part it holds, so compacting again
-    without new parts writes nothing.
-    """
-    names = [s for s, p in _snapshot_names(spark, root) if _complete(spark, p)]
-    if not names:
-        return None
-    return write_snapshot(read_parts(spark, root, schema), f"{root}/_compacted", seq=max(names))
+    """Every row of an append-only output, which keeps one snapshot per batch under ``root``."""
+    paths = [path for _, path in complete_snapshots(spark, root)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

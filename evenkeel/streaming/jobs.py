@@ -15,7 +15,7 @@ from evenkeel.functions.text import split_tokens
 from evenkeel.functions.time import bucket_instant, instant_to_wall, millis_to_wall
 from evenkeel.operators import join as J
 from evenkeel.operators.aggregate import last_value_by_key
-from evenkeel.sources.sink import compact_parts, latest_snapshot, read_parts, write_snapshot
+from evenkeel.sources.sink import latest_snapshot, read_parts, write_snapshot
 
 # Records arriving later than this after their event are dropped as too late.
 LATENESS = "2 hours"
@@ -274,7 +274,6 @@ def run_hourly_key_counts(
     same input read as a batch."""
     q = hourly_key_counts_stream(records, out_root, checkpoint)
     close_open_windows(whole_input, out_root, watermark_ms(q))
-    compact_parts(records.sparkSession, f"{out_root}/closed", HOURLY_COUNTS_SCHEMA)
     return windowed_result(records.sparkSession, out_root, HOURLY_COUNTS_SCHEMA)
 
 
@@ -284,19 +283,10 @@ def run_hourly_top_key(
     """As :func:`run_hourly_key_counts`, for the hottest key per window."""
     q = hourly_top_key_stream(records, out_root, checkpoint)
     close_open_windows(whole_input, out_root, watermark_ms(q), rank=True)
-    compact_parts(records.sparkSession, f"{out_root}/closed", HOURLY_TOP_SCHEMA)
     return windowed_result(records.sparkSession, out_root, HOURLY_TOP_SCHEMA)
 
 
-def run_lookup_join(
-    records: DataFrame, right: DataFrame, out_root: str, checkpoint: str, compact: bool = True
-) -> DataFrame:
-    """Enrich every record that has arrived; return all enriched rows so far.
-
-    With ``compact`` the batch parts are compacted afterwards, so later reads
-    open one copy plus the parts written since.
-    """
+def run_lookup_join(records: DataFrame, right: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
+    """Enrich every record that has arrived; return all enriched rows so far."""
     lookup_join_stream(records, right, out_root, checkpoint)
-    if compact:
-        compact_parts(records.sparkSession, out_root, LOOKUP_SCHEMA)
     return read_parts(records.sparkSession, out_root, LOOKUP_SCHEMA)
