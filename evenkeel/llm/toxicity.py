@@ -1,9 +1,10 @@
 """Toxic text found by how well it compresses.
 
-Two zstandard dictionaries hold the same ordinary text; one of them also
-holds toxic passages.  A window of words that compresses to fewer bytes with
-the second repeats something toxic.  The bytes a document saves over all its
-windows, put through calibrated weights, give its score.
+Two zstandard dictionaries hold the same frequent words of ordinary text; one
+of them also holds the words that mark toxic text.  A window of words that
+compresses to fewer bytes with the second repeats something toxic.  The bytes
+a document saves over all its windows, put through calibrated weights, give
+its score.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from evenkeel.llm.text import utf8
 
 #: Bytes of a match that counts: shorter ones occur in any text by chance.
 MATCH_BYTES = 6
-#: Occurrences of one word in one document that count for the dictionaries.
-REPEATS = 5
+#: How many times as frequent in toxic texts as in ordinary ones a piece must be.
+LEAST_RATIO = 4
+#: Parts of the sample; each is measured with words learnt from the others.
+FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -44,52 +47,84 @@ def _pieces(word: bytes) -> set[bytes]:
     return {padded[i : i + MATCH_BYTES] for i in range(max(1, len(padded) - MATCH_BYTES + 1))}
 
 
-def _word_counts(texts: list[bytes]) -> Counter:
-    counts: Counter = Counter()
-    for text in texts:
-        for word, n in Counter(text.lower().split()).items():
-            counts[word] += min(n, REPEATS)
-    return counts
-
-
-def _dictionaries(
-    ordinary: list[bytes], toxic: list[bytes], size: int, least_gain: float
-) -> tuple[bytes, bytes]:
-    """Words for the two dictionaries.
+def _pieces_by_text(texts: list[bytes]) -> Iterator[set[bytes]]:
+    """The pieces of each text's words.
 
-    A piece is toxic if it is far more frequent in toxic texts than in
-    ordinary ones (by log-likelihood gain).  Toxic words are taken until
-    they cover all such pieces; the ordinary dictionary takes the most
-    frequent words that hold none.
+    A word between the same neighbours as in an earlier text is left out:
+    near copies of one text are no independent evidence.
     """
-    words = [_word_counts(ordinary), _word_counts(toxic)]
-    total = [max(1, w.total()) for w in words]
-    pieces: list[Counter] = [Counter(), Counter()]
-    for side in (0, 1):
-        for word, n in words[side].items():
-            for piece in _pieces(word):
-                pieces[side][piece] += n
-    gains = {}
-    for piece, n in pieces[1].items():
-        gain = n * math.log((n + 0.5) / total[1] / ((pieces[0][piece] + 0.5) / total[0]))
-        if gain >= least_gain and n * total[0] > 4 * pieces[0][piece] * total[1]:
-            gains[piece] = gain
-    holders = {w: held for w in words[1] if (held := _pieces(w) & gains.keys())}
-    left, passages = set(gains), []
-    while left:
-        best = max(
-            holders, key=lambda w: (sum(gains[p] for p in holders[w] & left) / (len(w) + 2), w)
-        )
-        passages.append(best)
-        left -= holders[best]
-    base, length = [], 0
-    for word, _ in sorted(words[0].items(), key=lambda x: (-x[1], x[0])):
-        if length > size:
-            break
-        if not _pieces(word) & gains.keys():
-            base.append(word)
-            length += len(word) + 1
-    return b" ".join(reversed(base)), b" ".join(passages)
+    seen: set[int] = set()
+    for text in texts:
+        words = [b"", *text.lower().split(), b""]
+        places = {hash(place): place[1] for place in zip(words, words[1:], words[2:])}
+        yield set().union(*map(_pieces, {word for at, word in places.items() if at not in seen}))
+        seen.update(places)
+
+
+def _chance(toxic: int, ordinary: int, n_toxic: int, n_ordinary: int, log_factorial: np.ndarray) -> float:
+    """How likely so many of a piece's texts are toxic if toxic texts hold it no more often than others."""
+    held, n = toxic + ordinary, n_toxic + n_ordinary
+    k = np.arange(max(toxic, held - n_ordinary), min(held, n_toxic) + 1)
+
+    def ways(of: int, take: np.ndarray | int) -> np.ndarray:
+        return log_factorial[of] - log_factorial[take] - log_factorial[of - take]
+
+    return float(np.exp(ways(n_toxic, k) + ways(n_ordinary, held - k) - ways(n, held)).sum())
+
+
+class _Evidence:
+    """In how many texts of either class, and of each fold, every piece occurs."""
+
+    def __init__(self, ordinary: list[bytes], toxic: list[bytes]) -> None:
+        found = Counter(piece for pieces in _pieces_by_text(toxic) for piece in pieces)
+        self.index = {piece: i for i, piece in enumerate(p for p, n in found.items() if n > 1)}
+        self.sizes = np.array([[len(texts[f::FOLDS]) for f in range(FOLDS)] for texts in (ordinary, toxic)])
+        self.counts = np.zeros((2, FOLDS, len(self.index)), np.int32)
+        for side, texts in enumerate((ordinary, toxic)):
+            for i, pieces in enumerate(_pieces_by_text(texts)):
+                self.counts[side, i % FOLDS, [self.index[p] for p in pieces if p in self.index]] += 1
+        self.words = [Counter(w for text in texts for w in set(text.lower().split())) for texts in (ordinary, toxic)]
+        self.log_factorial = np.append(0.0, np.cumsum(np.log(np.arange(1, self.sizes.sum() + 1))))
+
+    def toxic_pieces(self, by_chance: float, without: int | None = None) -> dict[bytes, float]:
+        """Pieces that mark toxic text, with their weight of evidence; fold ``without`` is left out."""
+        folds = [f for f in range(FOLDS) if f != without]
+        n_ordinary, n_toxic = (int(n) for n in self.sizes[:, folds].sum(axis=1))
+        ordinary, toxic = self.counts[:, folds].sum(axis=1)
+        tested = int((toxic > 1).sum())
+        frequent = (toxic > 1) & (toxic * n_ordinary > LEAST_RATIO * ordinary.astype(np.int64) * n_toxic)
+        chances: dict[tuple[int, int], float] = {}
+        weights = {}
+        for piece, i in self.index.items():
+            if frequent[i]:
+                pair = int(toxic[i]), int(ordinary[i])
+                if pair not in chances:
+                    chances[pair] = _chance(*pair, n_toxic, n_ordinary, self.log_factorial)
+                if chances[pair] * tested <= by_chance:
+                    weights[piece] = -math.log(max(chances[pair], 1e-300))
+        return weights
+
+    def dictionaries(self, weights: dict[bytes, float], size: int) -> tuple[bytes, bytes]:
+        """Words for the two dictionaries.
+
+        Toxic words are taken until they cover all pieces of ``weights``; the
+        ordinary dictionary takes the most frequent words that hold none.
+        """
+        holders = {w: held for w in self.words[1] if (held := _pieces(w) & weights.keys())}
+        passages = []
+        while holders:
+            best = max(holders, key=lambda w: (sum(weights[p] for p in holders[w]) / (len(w) + 2), w))
+            passages.append(best)
+            covered = holders[best]
+            holders = {w: left for w, held in holders.items() if (left := held - covered)}
+        base, length = [], 0
+        for word, _ in sorted(self.words[0].items(), key=lambda x: (-x[1], x[0])):
+            if length > size:
+                break
+            if not _pieces(word) & weights.keys():
+                base.append(word)
+                length += len(word) + 1
+        return b" ".join(reversed(base)), b" ".join(passages)
 
 
 class _Meter:
@@ -139,15 +174,18 @@ def train_toxicity(
     sample: DataFrame,
     window_words: int = 12,
     dictionary_bytes: int = 60_000,
-    least_gain: float = 60.0,
+    by_chance: float = 3.0,
     cut: float = 0.7,
     most_wrong: float = 0.01,
 ) -> ToxicityModel:
     """Fit the dictionaries and weights on ``sample`` (``text``, ``label`` 1 if toxic).
 
     The sample is collected, so it must be bounded (see ``labelled_sample``).
-    One half makes the dictionaries; the other, measured with them,
-    calibrates the score.
+    A piece of a word marks toxic text if it is several times as frequent
+    there, in so many texts that of all pieces at most ``by_chance`` would be
+    expected to seem so by accident; a word has several pieces.  This holds
+    for samples of any size.  Each fold of the sample, measured with words
+    learnt from the others, calibrates the score.
     Scores from ``cut`` on mean toxic; at most ``most_wrong`` of the ordinary
     texts of the sample reach it.  Without texts of both classes every
     text scores close to 0.
@@ -155,13 +193,22 @@ def train_toxicity(
     data = sorted(((r.text or "").encode(), r.label) for r in sample.collect())
     if len({y for _, y in data}) < 2:
         return ToxicityModel(b"", b"", window_words, (-30.0, 0.0, 0.0, 0.0))
-    ordinary, toxic = _dictionaries(*([t for t, y in data[::2] if y == k] for k in (0, 1)), dictionary_bytes, least_gain)
-    meter = _Meter(ToxicityModel(ordinary, toxic, window_words, ()))
-    x = np.array([meter.features(t) for t, _ in data[1::2]])
-    y = np.array([label for _, label in data[1::2]], float)
+    classes = [[t for t, y in data if y == k] for k in (0, 1)]
+    evidence = _Evidence(*classes)
+
+    def learnt(without: int | None = None) -> tuple[bytes, bytes]:
+        return evidence.dictionaries(evidence.toxic_pieces(by_chance, without), dictionary_bytes)
+
+    measured, labels = [], []
+    for f in range(FOLDS):
+        meter = _Meter(ToxicityModel(*learnt(f), window_words, ()))
+        for label, texts in enumerate(classes):
+            measured += [meter.features(t) for t in texts[f::FOLDS]]
+            labels += [label] * len(texts[f::FOLDS])
+    x, y = np.array(measured), np.array(labels, float)
     bias, *slopes = _fit_weights(x, y)
     bias += bias_for_cut(bias + x @ np.array(slopes), y, cut, most_wrong)
-    return ToxicityModel(ordinary, toxic, window_words, (bias, *slopes))
+    return ToxicityModel(*learnt(), window_words, (bias, *slopes))
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

@@ -183,7 +183,7 @@ def test_classifiers_learn_what_they_are_shown(spark):
     # "vileword" and "foulname" are made up for the test.
     plain = [(i, " ".join(_prose(60)), 0) for i in range(800)]
     toxic = [(1000 + i, " ".join([*_prose(50), "vileword", "foulname", *_prose(5), "vileword"]), 1) for i in range(400)]
-    model = train_toxicity(spark.createDataFrame(plain[::2] + toxic[::2], "doc_id long, text string, label int"), least_gain=20.0)
+    model = train_toxicity(spark.createDataFrame(plain[::2] + toxic[::2], "doc_id long, text string, label int"))
     rest = spark.createDataFrame(plain[1::2] + toxic[1::2], "doc_id long, text string, label int")
     scored = rest.select("label", (toxicity_score(F.col("text"), model) >= 0.7).cast("int").alias("said")).collect()
     assert np.mean([r.label == r.said for r in scored]) > 0.95
@@ -192,6 +192,31 @@ def test_classifiers_learn_what_they_are_shown(spark):
     assert np.mean([r.label == r.said for r in scored]) > 0.9
 
 
+def test_few_labelled_texts_teach_toxic_words(spark):
+    # Made-up words stand for insults; each is in ten of the toxic texts learnt from.
+    rng, insults = np.random.default_rng(11), ["vileword", "foulname", "slurterm", "meanness"]
+
+    def texts(n: int, first: int) -> list[tuple]:
+        plain = [(first + i, " ".join(rng.choice(WORDS, 60)), 0) for i in range(4 * n)]
+        return plain + [(first + 4 * n + i, " ".join([*rng.choice(WORDS, 60), insults[i % 4], "w1"]), 1) for i in range(n)]
+
+    schema = "doc_id long, text string, label int"
+    model = train_toxicity(spark.createDataFrame(texts(40, 0), schema))
+    scored = spark.createDataFrame(texts(40, 1000), schema).select("label", (toxicity_score(F.col("text"), model) >= 0.7).alias("said")).collect()
+    assert np.mean([r.said for r in scored if r.label]) > 0.9
+    assert np.mean([r.said for r in scored if not r.label]) < 0.05
+
+
+def test_near_copies_of_a_toxic_text_teach_none_of_its_plain_words(spark):
+    # The texts are made up: 30 copies of one toxic text, each with a new ending, among others with an insult.
+    rng = np.random.default_rng(12)
+    copied = " ".join(f"ownword{chr(97 + i)}" for i in range(20))
+    toxic = [f"{copied} vileword end{i}" for i in range(30)] + [" ".join([*rng.choice(WORDS, 30), "vileword"]) for _ in range(30)]
+    rows = [(t, 1) for t in toxic] + [(" ".join(rng.choice(WORDS, 30)), 0) for _ in range(200)]
+    model = train_toxicity(spark.createDataFrame(rows, "text string, label int"))
+    assert b"vileword" in model.toxic and b"ownword" not in model.toxic
+
+
 def test_factor_machine_equals_the_sum_over_pairs(spark):
     sample = spark.createDataFrame([(i, " ".join(_prose(9)), i % 2) for i in range(20)], "doc_id long, text string, label int")
     model = train_quality(sample, word_bins=64, epochs=1)
