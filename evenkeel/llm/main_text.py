@@ -25,7 +25,7 @@ _INLINE = frozenset(
 )
 #: Tags whose contents are never part of the main text.
 _FURNITURE = frozenset(
-    "head script style noscript template nav footer aside form button select textarea input option "
+    "head script style noscript template nav footer aside button select textarea input option "
     "iframe object svg canvas audio video dialog menu".split()
 )
 #: Words in a class, id or role that mark furniture.
@@ -35,7 +35,12 @@ _FURNITURE_NAMES = frozenset(
     "navbar navigation newsletter notice pagination pager popup promo promoted related replies reply "
     "search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Starts of names that mark a discussion, which may well be longer than the article.
+_DISCUSSION = re.compile(r"(?:^|\s)(?:comments?|disqus|repl(?:y|ies))(?![a-z])")
 _CONTENT = frozenset(("article", "main"))
+#: Marks of open tags: nothing special, and always left out.  Others number containers
+#: that look like furniture by name only.
+_PLAIN, _OUT = 0, -1
 _PUNCTUATION = re.compile(r"[.,;:!?。，、！？؟،।]")
 
 
@@ -44,28 +49,54 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []
+        self.open: list[tuple[str, str, int]] = []
         self.blocks: list[tuple[str, str, int, bool]] = []
+        self.marks: list[list[int]] = []
+        self.named: list[bool] = []
         self.pieces: list[str] = []
         self.linked = 0
         self.links = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
-        if text and not any(out for _, _, out in self.open):
+        marks = [mark for _, _, mark in self.open if mark != _PLAIN]
+        if text and _OUT not in marks:
             path = "/".join(label for _, label, _ in self.open)
             inside = any(tag in _CONTENT for tag, _, _ in self.open)
             self.blocks.append((path, text, self.linked, inside))
+            self.marks.append(marks)
         self.pieces, self.linked = [], 0
 
-    def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         if tag in ("html", "body"):
-            return False
-        if tag in _FURNITURE or tag == "header" and not any(t in _CONTENT for t, _, _ in self.open):
-            return True
+            return _PLAIN
+        in_content = any(t in _CONTENT for t, _, _ in self.open)
+        if tag in _FURNITURE or tag == "header" and not in_content:
+            return _OUT
         given = {k: v or "" for k, v in attrs}
-        names = re.split(r"[^a-z]+", " ".join(given.get(k, "") for k in ("class", "id", "role")).lower())
-        return "hidden" in given or not _FURNITURE_NAMES.isdisjoint(names)
+        names = " ".join(given.get(k, "") for k in ("class", "id", "role")).lower()
+        if "hidden" in given or _DISCUSSION.search(names):
+            return _OUT
+        if tag != "form" and _FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)):
+            return _PLAIN
+        self.named.append(in_content)
+        return len(self.named)
+
+    def content(self) -> list[tuple[str, str, int, bool]]:
+        """The blocks outside furniture.
+
+        A form, or a container with a name of furniture, is a mere wrapper if
+        it holds most of the unlinked text of the article or page around it.
+        """
+        held, total = [0] * (len(self.named) + 1), {True: 0, False: 0}
+        for (_, text, linked, inside), marks in zip(self.blocks, self.marks, strict=True):
+            size = max(0, len(text) - linked)
+            total[False] += size
+            total[True] += size if inside else 0
+            for mark in marks:
+                held[mark] += size
+        wrappers = {m for m, in_content in enumerate(self.named, 1) if 2 * held[m] > total[in_content]}
+        return [block for block, marks in zip(self.blocks, self.marks, strict=True) if wrappers.issuperset(marks)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _INLINE:
@@ -76,16 +107,16 @@ class _Blocks(HTMLParser):
         self.links = 0
         if tag in _VOID:
             return
-        out = self._is_furniture(tag, attrs)
-        if tag == "body" or tag in _CONTENT and not out and not any(t in _CONTENT for t, _, _ in self.open):
+        mark = self._mark(tag, attrs)
+        if tag == "body" or tag in _CONTENT and mark == _PLAIN and not any(t in _CONTENT for t, _, _ in self.open):
             # An unclosed menu or advert ends where the article begins.
-            while self.open and self.open[-1][0] not in ("html", "body") and any(o for _, _, o in self.open):
+            while self.open and self.open[-1][0] not in ("html", "body") and any(m != _PLAIN for _, _, m in self.open):
                 self.open.pop()
         elif tag == "p" or tag == "li":
             if self.open and self.open[-1][0] == tag:
                 self.open.pop()
         kind = dict(attrs).get("class") or ""
-        self.open.append((tag, f"{tag}.{kind}" if kind else tag, out))
+        self.open.append((tag, f"{tag}.{kind}" if kind else tag, mark))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _INLINE:
@@ -123,25 +154,21 @@ def page_text(html: str, share: float = 0.25) -> str:
     """The main text of a page: its content blocks in order, joined by spaces.
 
     Menus, forms, notices, adverts and comments are left out by tag or name.
-    A page that marks its article keeps all other blocks of it except paths
-    that hold nothing but links; on other pages a path stays if its ratio is
-    at least ``share`` of the best path's.
+    A page that marks its article keeps all other blocks of it, linked ones
+    too; on other pages a path stays if its ratio is at least ``share`` of the
+    best path's.
     """
     page = _Blocks()
     page.feed(html)
     page.close()
-    blocks = page.blocks
+    blocks = page.content()
     if not blocks:
         return ""
     if any(inside for *_, inside in blocks):
-        blocks = [b for b in blocks if b[3]]
-        threshold = 0.0
-    else:
-        threshold = share
+        return " ".join(text for _, text, _, inside in blocks if inside)
     ratios = _path_ratios(blocks)
-    least = threshold * max(ratios.values())
-    kept = [text for path, text, _, _ in blocks if ratios[path] >= least and ratios[path] > 0]
-    return " ".join(kept)
+    least = share * max(ratios.values())
+    return " ".join(text for path, text, _, _ in blocks if ratios[path] >= least and ratios[path] > 0)
 
 
 def main_text(html: Column) -> Column:

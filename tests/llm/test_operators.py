@@ -251,6 +251,18 @@ def test_main_text_leaves_out_furniture():
     assert page_text("") == page_text("<script>var a = '<p>no</p>';</script>") == ""
 
 
+def test_main_text_keeps_linked_blocks_of_an_article():
+    page = "<article><h2><a href=x>Linked title</a></h2><p>Some text.</p><ul><li><a href=y>A source</a></li></ul><div class=share>tell all</div></article>"
+    assert page_text(page) == "Linked title Some text. A source"
+
+
+@pytest.mark.parametrize("wrapper", ['div class="has-sidebar"', "form", 'main class="has-sidebar"', 'article><div class="share-enabled"'])
+def test_main_text_reads_wrappers_named_like_furniture(wrapper):
+    text = "<p>" + "</p><p>".join("A long sentence, with more to say, and more." for _ in range(5)) + "</p>"
+    page = f'<body><{wrapper}>{text}<div class="sidebar"><p>Buy this, and that, now.</p></div></{wrapper.split()[0].split(">")[0]}><div class="comments">{text * 3}</div>'
+    assert page_text(page) == " ".join(["A long sentence, with more to say, and more."] * 5)
+
+
 def test_urls_follow_the_longest_rule_then_their_template(spark):
     urls = ["https://A.Example.org/en/12?q", "http://example.org/es/", "x.com/de/1", None, "http://b.com", "ftp://notorg/x"]
     rows = [(i, u) for i, u in enumerate(urls)]
