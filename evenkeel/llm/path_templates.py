@@ -3,13 +3,15 @@
 Per host, the segments of paths form a tree.  Segments that vary from page
 to page become wildcards; sibling branches whose labelled urls behave alike
 are merged; a template is rejected when most of its labelled urls are
-blocked, after smoothing with the host's and the whole table's share.
+blocked, after smoothing with the same template's share on all hosts.  So
+labels also reach branches that have none on their own host.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = "(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -56,11 +58,13 @@ def path_templates(
 
     ``urls`` has ``host``, ``shape`` and ``blocked`` (null where unlabelled).
     On each of the first ``levels`` levels a segment that holds less than
-    ``rare_share`` of its parent's urls becomes a wildcard.  Siblings merge
-    if they lead to the same template and the share of blocked urls of each
-    lies on the same side of the host's, or is unknown for each.  ``purity``
-    is the template's share of blocked urls, smoothed as if ``prior`` more
-    urls had the host's share, and the host's likewise with the table's.
+    ``rare_share`` of its parent's urls becomes a wildcard.  Labelled siblings
+    merge if they lead to the same template and the share of blocked urls of
+    each lies on the same side of the host's.  ``purity`` is the template's
+    share of blocked urls, smoothed as if ``prior`` more urls had the share
+    that the template has on all hosts; that one is smoothed likewise with the
+    host's, and the host's with the table's.  A host's share counts each of
+    its labelled templates once, so one large branch says little of others.
     """
     counts = urls.groupBy("host", "shape").agg(
         F.count(F.lit(1)).alias("n"),
@@ -81,18 +85,29 @@ def path_templates(
         )
     # One row; the tree has one row per host and shape, far fewer than there are urls.
     overall = tree.agg(F.coalesce(F.try_divide(F.sum("n_blocked"), F.sum("labelled")), F.lit(0.0)).alias("__all"))
+    # Aggregated and joined, since a common template may occur on every host.
+    everywhere = tree.where("labelled > 0").groupBy("template").agg(F.sum("labelled").alias("__labelled"), F.sum("n_blocked").alias("__blocked"))
+    tree = tree.join(F.broadcast(overall)).join(everywhere, "template", "left")
     host, own = Window.partitionBy("host"), Window.partitionBy("host", "template")
 
-    def smoothed(group: Window, towards: Column) -> Column:
-        return (F.sum("n_blocked").over(group) + prior * towards) / (F.sum("labelled").over(group) + prior)
+    def smoothed(blocked: Column, labelled: Column, towards: Column) -> Column:
+        return (F.coalesce(blocked, F.lit(0)) + prior * towards) / (F.coalesce(labelled, F.lit(0)) + prior)
 
-    tree = tree.join(F.broadcast(overall)).withColumn("__host", smoothed(host, F.col("__all")))
+    def of_group(group: WindowSpec, towards: Column) -> Column:
+        return smoothed(F.sum("n_blocked").over(group), F.sum("labelled").over(group), towards)
+
+    tree = tree.withColumn("__own", F.sum("labelled").over(own))
+    shares = [F.sum(F.try_divide(n, "__own")).over(host) for n in ("n_blocked", "labelled")]
+    tree = tree.withColumn("__host", smoothed(*shares, F.col("__all")))
+    unlabelled = F.col("__own") == 0
     tree = tree.withColumns({
-        "__side": F.when(F.sum("labelled").over(own) == 0, 0).otherwise(F.signum(smoothed(own, F.col("__host")) - F.col("__host"))),
-        "__rest": F.concat(F.array(F.lit("*")), F.slice("template", 2, 1000)),
+        "__shared": smoothed(F.col("__blocked"), F.col("__labelled"), F.col("__host")),
+        "__side": F.when(unlabelled, 0).otherwise(F.signum(of_group(own, F.col("__host")) - F.col("__host"))),
+        "__rest": F.when(unlabelled, F.col("template")).otherwise(F.concat(F.array(F.lit("*")), F.slice("template", 2, 1000))),
     })
     alike = Window.partitionBy("host", "__rest", "__side")
-    return tree.select("host", "shape", F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), smoothed(alike, F.col("__host")).alias("purity"))
+    purity = of_group(alike, F.avg("__shared").over(alike))
+    return tree.select("host", "shape", F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), purity.alias("purity"))
 
 
 def judge_urls(

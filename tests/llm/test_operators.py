@@ -217,6 +217,16 @@ def test_near_copies_of_a_toxic_text_teach_none_of_its_plain_words(spark):
     assert b"vileword" in model.toxic and b"ownword" not in model.toxic
 
 
+def test_url_labels_reach_unlabelled_branches_of_other_hosts(spark):
+    seen = [("a", ["spam", "*"], True)] * 40 + [("a", ["news", "*"], False)] * 40
+    seen += [("b", ["spam", "*"], None), ("b", ["news", "*"], None), ("c", ["old", "*"], True), ("c", ["new", "*"], None)] * 40
+    judged = path_templates(spark.createDataFrame(seen, "host string, shape array<string>, blocked boolean")).collect()
+    purity = {(r.host, r.template): r.purity for r in judged}
+    assert purity["b", "/spam/*"] > 0.8 and purity["b", "/news/*"] < 0.2
+    # One blocked branch does not condemn the rest of its host.
+    assert purity["c", "/old/*"] > 0.8 > purity["c", "/new/*"]
+
+
 def test_factor_machine_equals_the_sum_over_pairs(spark):
     sample = spark.createDataFrame([(i, " ".join(_prose(9)), i % 2) for i in range(20)], "doc_id long, text string, label int")
     model = train_quality(sample, word_bins=64, epochs=1)
