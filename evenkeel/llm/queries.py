@@ -6,10 +6,13 @@ Every function takes the session and a folder that holds ``documents``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.llm.factor_quality import quality_score, train_quality
+from evenkeel.llm.license_scan import scan_licenses
 from evenkeel.llm.main_text import main_text
 from evenkeel.llm.near_duplicates import near_duplicates
 from evenkeel.llm.passage_search import find_passages, words_hit
@@ -19,6 +22,7 @@ from evenkeel.llm.rule_votes import judge_quality
 from evenkeel.llm.source_mix import mix_sources
 from evenkeel.llm.surrogates import with_surrogates
 from evenkeel.llm.text import fold, labelled_sample, word_count
+from evenkeel.llm.token_alignment import align_tokens
 from evenkeel.llm.toxicity import toxicity_score, train_toxicity
 from evenkeel.sources.tables import read_table
 
@@ -27,6 +31,8 @@ SAMPLE_PER_CLASS = 3000
 #: Sites and sections that are always or never taken.
 ALLOWED = ["org/", "com/fr/"]
 BLOCKED = ["example.org/es/", "example.org/en/1", "com/de/"]
+#: Names of licenses that are reported wherever they stand, whatever signatures say.
+LICENSE_NAMES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 
 def surrogate_key(spark: SparkSession) -> str:
@@ -114,3 +120,38 @@ def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeats(docs, length=100).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses named or quoted in every document, with the places of four common names."""
+    found = scan_licenses(read_table(spark, folder, "documents"), LICENSE_NAMES)
+    names = F.transform("phrases", lambda p: p["label"])
+    signed = F.transform("licenses", lambda s: s["label"])
+    weights = F.concat(F.transform("licenses", lambda s: s["weight"]), F.transform("phrases", lambda _: F.lit(0.5)))
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases")["start"].alias("first_word"),
+        F.array_max("phrases")["start"].alias("last_word"),
+        joined(names).alias("base_labels"),
+        joined(F.concat(names, signed)).alias("labels"),
+        F.coalesce(F.array_max(weights), F.lit(0.0)).alias("score"),
+    )
+
+
+def tokenizers_aligned(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in every document.
+
+    ``tokenizers`` is the folder of their files, by default what the
+    environment variable TOKENIZER_DIR names.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, folder, "documents")
+    aligned = align_tokens(docs, f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
