@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from evenkeel.plans.files import make_splittable
-from evenkeel.sources.sink import read_snapshot, write_snapshot, write_table
+from evenkeel.sources.sink import read_parts, read_snapshot, write_snapshot, write_table
 
 
 def test_make_splittable_keeps_every_line_and_evens_files(spark):
@@ -45,18 +45,13 @@ def test_half_written_snapshot_is_never_read(spark):
     assert read_snapshot(spark, root).count() == 5
 
 
-def test_compacted_parts_read_the_same_rows(spark):
-    from evenkeel.sources.sink import compact_parts, read_parts
-
+def test_parts_are_read_together_and_incomplete_ones_are_not(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/parts"
-    schema = "id bigint"
+    assert read_parts(spark, root, "id bigint").collect() == []
     for seq in range(3):
-        write_snapshot(spark.range(seq * 10, seq * 10 + 4), root, seq=seq)
-    before = sorted(r[0] for r in read_parts(spark, root, schema).collect())
-    first = compact_parts(spark, root, schema)
-    assert compact_parts(spark, root, schema) == first
-    write_snapshot(spark.range(100, 102), root, seq=3)
-    after = sorted(r[0] for r in read_parts(spark, root, schema).collect())
-    assert after == before + [100, 101]
-    compact_parts(spark, root, schema)
-    assert sorted(r[0] for r in read_parts(spark, root, schema).collect()) == after
+        write_snapshot(spark.range(seq * 10, seq * 10 + 2), root, seq=seq)
+    # The same batch written again, as after a restart, adds nothing.
+    write_snapshot(spark.range(10, 12), root, seq=1)
+    spark.range(100).write.parquet(partial := f"{root}/{7:020d}-{'0' * 12}")
+    os.remove(f"{partial}/_SUCCESS")
+    assert sorted(r[0] for r in read_parts(spark, root, "id bigint").collect()) == [0, 1, 10, 11, 20, 21]
