@@ -18,14 +18,14 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from evenkeel.plans import advice, feeds, history, merges, pairs, roster, text
+from evenkeel.plans import advice, feeds, history, merges, pairs, roster, stored, text
 from evenkeel.sources.sink import write_snapshot
 
 
 def jobs() -> dict[str, Callable]:
     """Every public ``(spark, folder)`` function of the plan modules, by name."""
     found = {}
-    for module in (pairs, history, text, feeds, roster, merges, advice):
+    for module in (pairs, history, text, feeds, roster, merges, stored, advice):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

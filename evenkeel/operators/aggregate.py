@@ -9,6 +9,7 @@ must not hold more than a given number of a key's rows).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -99,6 +100,26 @@ def salted_aggregate(
     return merge_partials(partials, keys, aggs)
 
 
+def combine_salted(
+    df: DataFrame,
+    keys: list[str],
+    partial: Callable[[DataFrame, list[str]], DataFrame],
+    merge: Callable[[DataFrame, list[str]], DataFrame],
+    salts: int = 10,
+    salt_by: list[str] | None = None,
+) -> DataFrame:
+    """Two-stage grouping by rules of the caller, for results that do not simply add up.
+
+    ``partial`` gets the rows and the columns to group them by, the keys and
+    a salt, and returns rows that keep these columns.  ``merge`` gets what
+    that gave, with the keys alone.  A hot key's rows are thus shared by
+    ``salts`` tasks, and ``merge`` sees only what they have left.
+    """
+    name = free_name(df)
+    salted = df.withColumn(name, hash_salt(salts, *(salt_by or df.columns)))
+    return merge(partial(salted, [*keys, name]).drop(name), keys)
+
+
 def salted_partial_sum(
     df: DataFrame, key: str, salt: Column, value: str = "amount_cents"
 ) -> DataFrame:

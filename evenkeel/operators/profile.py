@@ -53,16 +53,17 @@ def key_counts(df: DataFrame, keys: str | list[str], name: str = "n") -> DataFra
 def fair_salts(df: DataFrame, keys: list[str], partitions: int, rows_per_task: int, name: str) -> DataFrame:
     """Keys that hold more rows than a task should, and in ``name`` how many tasks they need.
 
-    A task's load is ``rows_per_task`` rows, or an even share of all rows
-    where that is more.  Fewer than ``partitions`` keys can exceed an even
-    share, so the table stays small however large ``df`` is, and no key needs
-    more than ``partitions`` tasks.  Null keys are left out.
+    A task's load is ``rows_per_task`` rows, or a quarter of an even share
+    of all rows where that is more.  Fewer than ``4 * partitions`` keys can
+    exceed that, so the table stays small however large ``df`` is; no key is
+    given more than ``partitions`` tasks.  Null keys are left out.
     """
     seen = Observation()
     counts = key_counts(df, keys, "__rows").observe(seen, F.sum("__rows").alias("rows"))
     large = counts.where(not_null(keys) & (F.col("__rows") > rows_per_task)).checkpoint()
-    load = max(rows_per_task, -(-(seen.get["rows"] or 0) // partitions))
-    return large.where(F.col("__rows") > load).select(*keys, F.ceil(F.col("__rows") / load).cast("int").alias(name))
+    load = max(rows_per_task, -(-(seen.get["rows"] or 0) // (4 * partitions)))
+    tasks = F.least(F.ceil(F.col("__rows") / load), F.lit(partitions)).cast("int")
+    return large.where(F.col("__rows") > load).select(*keys, tasks.alias(name))
 
 
 def key_frequency(df: DataFrame, key: str) -> DataFrame:
@@ -162,6 +163,17 @@ def drop_hot_keys(df: DataFrame, key: str, k: int = 1) -> tuple[DataFrame, list[
     return rest, dropped
 
 
+def top_rows(df: DataFrame, keys: list[str], order: list[Column], k: int, name: str | None = None) -> DataFrame:
+    """The first ``k`` distinct rows of each key in ``order``, with their position from 1 in ``name``.
+
+    ``order`` tells distinct rows apart.  Spark drops later rows of a key
+    before the shuffle already.  Null keys count as a key.
+    """
+    place = F.dense_rank().over(Window.partitionBy(*keys).orderBy(*order))
+    top = df.withColumn("__place", place).where(F.col("__place") <= k).dropDuplicates()
+    return top.withColumnRenamed("__place", name) if name else top.drop("__place")
+
+
 def skew_profile(df: DataFrame, key: str) -> DataFrame:
     """One row summarising how skewed ``key`` is.
 

@@ -72,6 +72,11 @@ def latest_snapshot(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return None
 
 
+def new_snapshot(root: str, seq: int | None = None) -> str:
+    """The folder of a snapshot to be written under ``root``, by default the latest."""
+    return f"{root}/{time.time_ns() if seq is None else seq:020d}-{uuid.uuid4().hex[:12]}"
+
+
 def write_snapshot(
     df: DataFrame,
     root: str,
@@ -90,7 +95,7 @@ def write_snapshot(
     for s, path in _snapshot_names(spark, root):
         if s == seq and _complete(spark, path):
             return path
-    path = f"{root}/{seq:020d}-{uuid.uuid4().hex[:12]}"
+    path = new_snapshot(root, seq)
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
