@@ -103,7 +103,7 @@ def pinned_group_values_strict_job(lines: DataFrame, out_root: str) -> DataFrame
 
 def _both_feeds(lines: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
     # Parsed once: the quarantine, the sample and both join branches read it.
-    records, rejects = kv_scan(lines, materialize=True)
+    records, rejects = kv_scan(lines, store=f"{out_root}/parsed")
     quarantine(rejects.select(*_LINE_COLS, "line", "reason"), out_root)
     return _feed(records, "left"), _feed(records, "right")
 

@@ -19,14 +19,18 @@ from evenkeel.sources.text import read_text_files
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
 
-def rewrite_even(lines: DataFrame, out_root: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
+def rewrite_even(
+    lines: DataFrame, out_root: str, target_bytes: int = DEFAULT_TARGET_BYTES, size_of: DataFrame | None = None
+) -> DataFrame:
     """Write ``lines`` as Parquet files of about ``target_bytes`` each.
 
-    The file count comes from the total text size (one aggregation pass);
-    round-robin dealing makes every file hold the same number of lines,
-    give or take one.  Returns the rewritten table read back.
+    The file count comes from the total text size: one pass over the column
+    ``line`` of ``size_of``, by default of ``lines``; pass a cheaper reading
+    of the same lines where there is one.  Round-robin dealing makes every
+    file hold the same number of lines, give or take one.  Returns the
+    rewritten table read back.
     """
-    size = lines.agg(F.sum(F.octet_length("line") + F.lit(1))).first()[0] or 0
+    size = (size_of or lines).agg(F.sum(F.octet_length("line") + F.lit(1))).first()[0] or 0
     files = partitions_for(size, target_bytes)
     return write_table(lines.repartition(files), out_root)
 
@@ -43,4 +47,5 @@ def make_splittable(
     Source files are only read.  Returns ``file_path``, ``line_no``,
     ``line`` and any partition columns of the source layout.
     """
-    return rewrite_even(read_text_files(spark, sources, schema=schema), out_root, target_bytes)
+    unnumbered = read_text_files(spark, sources, schema=schema, line_numbers=False)
+    return rewrite_even(read_text_files(spark, sources, schema=schema), out_root, target_bytes, unnumbered)

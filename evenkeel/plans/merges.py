@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.operators import aggregate as agg
+from evenkeel.operators.join import broadcast_join
 from evenkeel.operators.records import dedup_records
 from evenkeel.session import input_tag, job_dir
 from evenkeel.sources.sink import complete_snapshots, write_snapshot, write_table
@@ -157,6 +158,51 @@ def merge_current_values(
     return _committed(spark, state, log)
 
 
+def refresh_stored_join(records: DataFrame, attributes: DataFrame, state_root: str, batches_per_commit: int = 183) -> DataFrame:
+    """Keep a stored join of records and their keys' current attributes up to date, day by day.
+
+    A day brings the ``records`` ingested on it (rec_id, key, value,
+    ingest_time) and the ``attributes`` written on it (key, version, value,
+    updated_at).  Stored records of a key change only when a higher version
+    of its attribute arrives; new records look up the newest one of all days
+    so far.  A record id is stored once, however often it is delivered.
+    ``changed_on`` is the day that brought the record or its attribute,
+    whichever is later.
+    """
+    spark = records.sparkSession
+    joined_root, current_root = f"{state_root}/joined", f"{state_root}/current"
+    log = _DayLog(spark, state_root, joined_root, current_root)
+    moments = records.select(F.col("ingest_time").alias("at")).unionByName(attributes.select(F.col("updated_at").alias("at")))
+    for days in log.changed(moments, "at", batches_per_commit):
+        fresh = agg.last_value_by_key(_of_days(attributes, "updated_at", days), "key", "version", ["value", "updated_at"]).checkpoint()
+        batch = dedup_records(_of_days(records, "ingest_time", days), "rec_id")
+        batch = batch.select("rec_id", "key", F.col("value").alias("left_value"), F.to_date("ingest_time").alias("arrived"))
+        current, stored = fresh, None
+        if log.last is not None:
+            current = agg.last_value_by_key(_committed(spark, current_root, log).unionByName(fresh), "key", "version", ["value", "updated_at"])
+            stored = _committed(spark, joined_root, log)
+            batch = batch.join(stored.select("rec_id"), "rec_id", "left_anti")
+        current = spark.read.parquet(write_snapshot(current, current_root, seq=log.next))
+        unknown = {"right_version": "bigint", "right_value": "string", "updated": "date"}
+        looked = _with_newer(batch.withColumns({c: F.lit(None).cast(t) for c, t in unknown.items()}), current)
+        if stored is not None:
+            looked = looked.unionByName(_with_newer(stored, fresh))
+        write_snapshot(looked, joined_root, seq=log.next)
+        log.commit(days)
+    held = "rec_id bigint, key bigint, left_value string, arrived date, right_version bigint, right_value string, updated date"
+    out = _committed(spark, joined_root, log) if log.last is not None else spark.createDataFrame([], held)
+    return out.withColumn("changed_on", F.greatest("arrived", "updated")).drop("arrived", "updated")
+
+
+def _with_newer(rows: DataFrame, attributes: DataFrame) -> DataFrame:
+    """``rows`` with their key's attribute from ``attributes`` where its version is higher than theirs."""
+    newer = attributes.select("key", F.col("version").alias("__version"), F.col("value").alias("__value"), F.to_date("updated_at").alias("__updated"))
+    both = broadcast_join(rows, newer, "key", "left")
+    takes = F.col("__version") > F.coalesce("right_version", F.col("__version") - 1)
+    changes = {"right_value": "__value", "updated": "__updated", "right_version": "__version"}
+    return both.select(*[F.when(takes, F.col(changes[c])).otherwise(F.col(c)).alias(c) if c in changes else F.col(c) for c in rows.columns])
+
+
 # -- jobs over the project's tables -------------------------------------------
 
 
@@ -185,3 +231,9 @@ def current_values_merge(spark: SparkSession, folder: str) -> DataFrame:
     return merge_current_values(rows, _out(spark, folder, "current_values")).select(
         "key", "version", "value", "updated_at"
     )
+
+
+def stored_join_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """left_pairs beside their keys' current right_pairs values, a stored join refreshed with each day's news."""
+    records, attributes = (read_table(spark, folder, t) for t in ("left_pairs", "right_pairs"))
+    return refresh_stored_join(records, attributes, _out(spark, folder, "stored_join"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from evenkeel.operators.aggregate import combine_salted
 from evenkeel.operators.bitmap import drop_rows_without_partner
 from evenkeel.operators.join import sized_salted_join
+from evenkeel.operators.ordering import rank_rows
 from evenkeel.operators.profile import top_rows
 from evenkeel.session import input_tag, job_dir, shuffle_partitions
 from evenkeel.sources.sink import latest_snapshot, new_snapshot, write_table
@@ -27,9 +28,9 @@ def _catalog_name(path: str) -> str:
 def store_by_key(df: DataFrame, root: str, key: str, buckets: int) -> str:
     """Store ``df`` whole in ``buckets`` buckets by ``key``, replacing the table at ``root``; returns its folder.
 
-    Every task writes its part of each bucket it has rows of, so rows are
-    placed by key first: one file per bucket.  Null keys share a bucket.  A
-    write that stops half-way is never read.
+    Rows are placed by key first, so each bucket is one file.  A key's rows,
+    a hot key's included, share a bucket, as do null keys; later jobs read a
+    bucket in one task.  A write that stops half-way is never read.
     """
     path = new_snapshot(root)
     placed = df.repartition(buckets, key)
@@ -84,6 +85,25 @@ def overview_of_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     return key_overview(held["left_pairs"], held["right_pairs"])
 
 
+def sorted_files(df: DataFrame, root: str, key: str, files: int) -> DataFrame:
+    """Store ``df`` sorted by ``key`` in ``files`` files of equal row counts, give or take one; returns it read back.
+
+    ``file_no`` numbers a row's file from 0.  Files follow each other in key
+    order, null keys first, so a frequent key runs over several neighbouring
+    files and readers of a few keys open few of them.
+    """
+    order = [F.col(key).asc_nulls_first(), *[F.col(c).asc() for c in df.columns if c != key]]
+    ranked = rank_rows(df, order, "__place")
+    number = F.floor((F.col("__place") - 1) * files / F.lit(max(1, df.count()))).cast("int")
+    placed = ranked.withColumn("file_no", number).drop("__place").repartitionById(files, "file_no")
+    return write_table(placed.sortWithinPartitions(F.col(key).asc_nulls_first()), root)
+
+
+def key_sorted_records(spark: SparkSession, folder: str, files: int = 12) -> DataFrame:
+    """left_pairs stored sorted by key in twelve even files, with each row's file."""
+    return sorted_files(read_table(spark, folder, "left_pairs"), job_dir(spark, input_tag(folder), "key_sorted"), "key", files)
+
+
 def distinct_by_day(df: DataFrame, time_col: str, key: str, precision: int = 13) -> DataFrame:
     """``day``, ``n_rows`` and ``state``, a sketch of the day's distinct non-null keys.
 

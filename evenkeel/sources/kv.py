@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.kv import kv_fields, kv_reject_reason, parse_long_key
+from evenkeel.sources.sink import write_table
 
 _FIELDS = "__kv_fields"
 
@@ -21,30 +22,32 @@ def _other_columns(df: DataFrame, line_col: str) -> list[str]:
 
 
 def kv_scan(
-    lines: DataFrame, line_col: str = "line", materialize: bool = False
+    lines: DataFrame, line_col: str = "line", store: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Typed reading: a BIGINT key from field 0 and the value from field 1.
 
     Further fields are ignored.  Returns ``(records, rejects)``: records keep
     the other input columns plus ``key`` and ``value``; rejects keep the other
     columns plus the verbatim line and a ``reason`` ('bad_key' or
-    'missing_value').  With ``materialize`` the lines are parsed once and the
-    parsed rows checkpointed to the shared checkpoint folder, for jobs that
-    read the records several times.
+    'missing_value').  With ``store`` the lines are parsed once and the result
+    is kept as a Parquet table there, for jobs that read the records several
+    times and need few of their columns each time.
     """
     keep = _other_columns(lines, line_col)
     parsed = lines.withColumn(_FIELDS, kv_fields(line_col)).withColumn(
         "reason", kv_reject_reason(F.col(_FIELDS))
     )
-    if materialize:
-        parsed = parsed.checkpoint(eager=True)
-    records = parsed.filter(F.col("reason").isNull()).select(
+    good = F.col("reason").isNull()
+    parsed = parsed.select(
         *keep,
-        parse_long_key(F.get(F.col(_FIELDS), 0)).alias("key"),
-        F.get(F.col(_FIELDS), 1).alias("value"),
+        F.when(good, parse_long_key(F.get(F.col(_FIELDS), 0))).alias("key"),
+        F.when(good, F.get(F.col(_FIELDS), 1)).alias("value"),
+        F.when(~good, F.col(line_col)).alias(line_col),
+        "reason",
     )
-    rejects = parsed.filter(F.col("reason").isNotNull()).select(*keep, line_col, "reason")
-    return records, rejects
+    if store:
+        parsed = write_table(parsed, store)
+    return parsed.filter(good).select(*keep, "key", "value"), parsed.filter(~good).select(*keep, line_col, "reason")
 
 
 def kv_scan_strict(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from evenkeel.operators.profile import skew_profile
-from evenkeel.plans.merges import _of_days, merge_current_values, merge_key_totals
+from evenkeel.plans.merges import _of_days, merge_current_values, merge_key_totals, refresh_stored_join, stored_join_by_day
+from evenkeel.plans.sql import sql_text
 from evenkeel.session import job_dir
+from evenkeel.sources.sink import list_dir, write_snapshot
+from evenkeel.sources.tables import read_table
+from tests.compare import assert_same
+from tests.conftest import duck
 
 RECORDS = "rec_id long, key long, amount_cents long, ingest_time timestamp_ntz"
 VALUES = "key long, version long, value string, updated_at timestamp_ntz"
@@ -61,3 +68,21 @@ def test_a_commit_reads_only_the_range_of_its_days(spark, root):
 def test_skew_profile_without_keys(spark, rows):
     got = skew_profile(spark.createDataFrame(rows, "key long"), "key").first()
     assert (got.n_rows, got.n_null_key, got.n_keys, got.top_key) == (len(rows), len(rows), 0, None)
+
+
+def test_stored_join_goes_on_after_a_stop_and_takes_late_changes(spark, odd):
+    records, attributes = (read_table(spark, odd, t) for t in ("left_pairs", "right_pairs"))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    early = F.lit("2026-02-10").cast("timestamp_ntz")
+    first = refresh_stored_join(records.where(F.col("ingest_time") < early), attributes.where(F.col("updated_at") < early), root, 25)
+    assert 0 < first.count() < records.select("rec_id").distinct().count()
+    # A stop between the tables and the log leaves snapshots that must not count.
+    write_snapshot(first.limit(3), f"{root}/joined", seq=99)
+    assert_same(refresh_stored_join(records, attributes, root, 50), duck(odd), sql_text("stored_join"))
+    before = len(list_dir(spark, f"{root}/joined"))
+    assert_same(refresh_stored_join(records, attributes, root), duck(odd), sql_text("stored_join"))
+    assert len(list_dir(spark, f"{root}/joined")) == before
+
+
+def test_stored_join_over_the_tables(spark, sf001):
+    assert_same(stored_join_by_day(spark, sf001), duck(sf001), sql_text("stored_join"))

@@ -67,6 +67,22 @@ def test_weekly_keys_come_close_and_from_the_states_alone(spark, sf001):
         assert found[day][0] == n and abs(found[day][1] - keys) <= 0.05 * keys
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_files_sorted_by_key_are_even_and_follow_each_other(spark, request, which):
+    table = read_table(spark, request.getfixturevalue(which), "left_pairs")
+    out = stored.key_sorted_records(spark, request.getfixturevalue(which))
+    assert rows_of(out.drop("file_no")) == rows_of(table)
+    files = out.groupBy("file_no").agg(
+        F.count(F.lit(1)).alias("n"), F.min("key").alias("low"), F.max("key").alias("high"), F.count_if(F.col("key").isNull()).alias("nulls"),
+    ).orderBy("file_no").collect()
+    assert [f.file_no for f in files] == list(range(12)) and len(out.inputFiles()) == 12
+    assert max(f.n for f in files) <= table.count() / 12 + 1
+    assert all(a.high is None or (a.high <= b.low and not b.nulls) for a, b in zip(files, files[1:], strict=False))
+    for path in out.inputFiles():
+        keys = [r.key for r in spark.read.parquet(path).collect()]
+        assert keys == sorted(keys, key=lambda k: (k is not None, k or 0))
+
+
 def test_the_bitmap_keeps_partners_and_drops_most_others(spark):
     df = spark.range(20_000).select(F.when(F.col("id") % 100 > 0, F.col("id")).alias("k"), F.col("id").alias("v"))
     other = spark.range(0, 20_000, 10).select(F.col("id").alias("k"))
