@@ -17,6 +17,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -25,16 +26,22 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from evenkeel.session import job_dir
 
 #: Text, in characters, that one block holds before the next begins; a text is never divided.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 2_000_000
+#: Distinct words of a block that are aligned at once.
+WORDS_AT_ONCE = 20_000
+#: Aligned texts that are handed back at once.
+ROWS_AT_ONCE = 200
 #: A word: a space or line break after another character, and what follows up to the next such.
 _WORD = re.compile(r"[ \n](?:[^ \n]+|(?<=\s)[ \n])*")
 _SPACE = "▁"
-#: Characters from which a word is encoded apart from others.
-LONG_WORD = 1000
+#: Characters that are encoded at once by ranks, at most.
+LONG_TEXT = 4000
 #: How byte-level vocabularies divide a text before they merge bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -46,17 +53,9 @@ class TokenizerPair:
     """
 
     def __init__(self, a: str, b: bytes) -> None:
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_str(a)
-        self.a.encode_special_tokens = True
-        self.fast_a = _fast_encoding(a)
+        self._json = a
+        self.fast_a, self.a_bytes = _fast_encoding(a)
         self.b = SentencePieceProcessor(model_proto=b)
-        letters = _byte_letters()
-        n = self.a.get_vocab_size()
-        held = [self.a.id_to_token(i) or "" for i in range(n)]
-        self.a_bytes = [bytes(letters[c] for c in t) if all(c in letters for c in t) else t.encode() for t in held]
         self.b_bytes = []
         for i in range(self.b.vocab_size()):
             piece = self.b.id_to_piece(i)
@@ -66,13 +65,20 @@ class TokenizerPair:
         #: Whether no piece goes on across the start of a word.
         self.by_word = not any("\n" in p or _SPACE in p.lstrip(_SPACE) for p in pieces)
 
+    @cached_property
+    def a(self) -> Tokenizer:
+        """The first tokenizer by its own library: slower and larger, but sound on words of any length."""
+        held = Tokenizer.from_str(self._json)
+        held.encode_special_tokens = True
+        return held
+
     def words(self, text: str) -> list[str]:
         """The parts of a space and ``text`` that can be encoded apart."""
         return _WORD.findall(" " + text) if self.by_word else [" " + text]
 
     def _ids(self, text: str) -> tuple[list[int], list[int]] | None:
         """The ids of ``text``, which begins a word, by either tokenizer; None where their bytes are not the text's."""
-        if len(text) > LONG_WORD:
+        if len(text) > LONG_TEXT:
             a = self.a.encode(text, add_special_tokens=False).ids
         else:
             a = self.fast_a.encode_ordinary(text)
@@ -93,7 +99,7 @@ class TokenizerPair:
         while at < len(words):
             # Words that end in white space, as the last of a text may, would run on into the next.
             end = at + 1
-            while end < len(words) and len(words[end]) < LONG_WORD // 10 and end - at < 9 and not words[end - 1][-1].isspace():
+            while end < len(words) and len(words[end - 1]) + len(words[end]) < 100 and end - at < 40 and not words[end - 1][-1].isspace():
                 end += 1
             found = self._ids("".join(words[at:end]))
             if found is None and end > at + 1:
@@ -121,8 +127,11 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def _fast_encoding(tokenizer: str) -> tiktoken.Encoding:
-    """The same byte-level BPE by ranks, several times as fast; it fails on very long runs of white space."""
+def _fast_encoding(tokenizer: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """The same byte-level BPE by ranks, and the bytes of its ids.
+
+    It is several times as fast, but fails on very long runs of white space.
+    """
     model, letters = json.loads(tokenizer), _byte_letters()
     vocabulary = model["model"]["vocab"]
     pairs = [m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"]]
@@ -131,7 +140,10 @@ def _fast_encoding(tokenizer: str) -> tiktoken.Encoding:
         raise ValueError("the first tokenizer must be a byte-level BPE whose ids follow its merges")
     special = {t["content"] for t in model["added_tokens"]}
     ranks = {bytes(letters[c] for c in t): i for t, i in vocabulary.items() if t not in special}
-    return tiktoken.Encoding("by ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    held = [b""] * (1 + max(vocabulary.values()))
+    for token, i in ranks.items():
+        held[i] = token
+    return tiktoken.Encoding("by ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}), held
 
 
 def coalesce(start: np.ndarray, end: np.ndarray, side: np.ndarray) -> np.ndarray:
@@ -181,6 +193,13 @@ def align_words(pair: TokenizerPair, words: list[str]) -> dict[str, np.ndarray |
     }
 
 
+def _aligned(pair: TokenizerPair, words: list[str]) -> dict[str, np.ndarray | list]:
+    """:func:`align_words` a part at a time, which bounds the memory it takes."""
+    parts = [align_words(pair, words[i : i + WORDS_AT_ONCE]) for i in range(0, max(1, len(words)), WORDS_AT_ONCE)]
+    out: dict[str, np.ndarray | list] = {c: np.concatenate([p[c] for p in parts]) for c in parts[0] if c != "groups"}
+    return out | {"groups": list(chain.from_iterable(p["groups"] for p in parts))}
+
+
 def _lists(values: np.ndarray, counts: np.ndarray | list) -> pa.Array:
     """``values`` cut into lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(values))
@@ -195,7 +214,7 @@ def _block(pair: TokenizerPair, ids: list[pa.Array], texts: list[str]) -> pa.Rec
     """One row: the texts as numbers of words, the distinct words, and the pairs of ids linked in them."""
     number: dict[str, int] = {}
     held = [[number.setdefault(w, len(number)) for w in pair.words(t)] if t else [] for t in texts]
-    found = align_words(pair, list(number))
+    found = _aligned(pair, list(number))
     n_words = np.fromiter(map(len, held), np.int64, len(held))
     words = np.fromiter(chain.from_iterable(held), np.int32, n_words.sum())
     # A text with a word that the tokenizers do not give back has no tokens.
@@ -205,16 +224,27 @@ def _block(pair: TokenizerPair, ids: list[pa.Array], texts: list[str]) -> pa.Rec
     pairs, link = np.unique(found["links"], return_inverse=True)
     seen = np.bincount(link, np.repeat(times, found["n_links"]), minlength=len(pairs)).astype(np.int64)
     columns = {
-        "block": pa.array([uuid.uuid4().int >> 65]),
         "ids": _one(pa.concat_arrays(ids)),
-        "words": _one(_lists(words, n_words)),
-        **{c: _one(pa.array(found[c].astype(np.int32))) for c in ("n_a", "n_b", "n_groups", "n_links")},
+        "words": _one(_lists(_small(words), n_words)),
+        **{c: _one(pa.array(_small(found[c]))) for c in ("n_a", "n_b", "n_groups", "n_links")},
         "groups": _one(pa.array(found["groups"], pa.string())),
-        "links": _one(pa.array(link.astype(np.int32))),
-        "pairs": _one(pa.array(pairs)),
-        "seen": _one(pa.array(seen)),
+        "links": _one(pa.array(_small(link))),
     }
-    return pa.RecordBatch.from_pydict(columns)
+    block = {"block": pa.array([uuid.uuid4().int >> 65]), "pairs": _one(pa.array(pairs)), "seen": _one(pa.array(seen))}
+    return pa.RecordBatch.from_pydict(block | {"packed": pa.array([_packed(pa.RecordBatch.from_pydict(columns))], pa.binary())})
+
+
+def _small(values: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def _packed(batch: pa.RecordBatch) -> bytes:
+    """A batch as one compressed value: Spark would unpack all blocks of a file at once from plain columns."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
 
 def _blocks(make: Callable[[], TokenizerPair]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -237,10 +267,11 @@ def _blocks(make: Callable[[], TokenizerPair]) -> Callable[[Iterator[pa.RecordBa
 def _texts_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks with the corpus-wide ``counts`` and ``best`` of their pairs back to one row per text."""
     for batch in batches:
-        for i in range(batch.num_rows):
-            row = {c: batch.column(c)[i].values for c in batch.schema.names if c != "block"}
+        for k in range(batch.num_rows):
+            held = pa.ipc.open_stream(batch.column("packed")[k].as_buffer()).read_next_batch()
+            row = {c: held.column(c)[0].values for c in held.schema.names}
             n, link = row["n_links"].to_numpy(), row["links"].to_numpy()
-            totals = row["totals"].flatten()
+            totals = batch.column("totals")[k].values.flatten()
             # Sums over each word's links, then over each text's words.
             at = np.repeat(np.arange(len(n)), n)
             per_word = {c: row[c].to_numpy() for c in ("n_a", "n_b", "n_groups", "n_links")}
@@ -251,7 +282,8 @@ def _texts_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             sums = {c: np.diff(np.concatenate([[0], np.cumsum(v[words], dtype=np.int64)])[edges]) for c, v in per_word.items()}
             groups = row["groups"].to_pylist()
             texts = ["".join([groups[w] for w in words[s:e].tolist()])[:-1] for s, e in zip(edges, edges[1:], strict=False)]
-            yield pa.RecordBatch.from_pydict({"doc_id": row["ids"], "groups": pa.array(texts, pa.string()), **sums})
+            found = pa.RecordBatch.from_pydict({"doc_id": row["ids"], "groups": pa.array(texts, pa.string()), **sums})
+            yield from (found.slice(i, ROWS_AT_ONCE) for i in range(0, len(texts), ROWS_AT_ONCE))
 
 
 def _sums(values: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
@@ -282,14 +314,11 @@ def align_tokens(docs: DataFrame, a_file: str | Path, b_file: str | Path) -> Dat
     """
     a, b = Path(a_file).read_text(encoding="utf-8"), Path(b_file).read_bytes()
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = (
-        f"block long, ids array<{kind}>, words array<array<int>>, n_a array<int>, n_b array<int>, n_groups array<int>, "
-        "n_links array<int>, groups array<string>, links array<int>, pairs array<long>, seen array<long>"
-    )
+    schema = "block long, pairs array<long>, seen array<long>, packed binary"
     spark = docs.sparkSession
     stored = job_dir(spark, f"token-blocks-{uuid.uuid4().hex}")
     packed = docs.select("doc_id", "text").mapInArrow(_blocks(lambda: TokenizerPair(a, b)), schema)
-    packed.write.option("compression", "zstd").parquet(stored)
+    packed.write.parquet(stored)
     blocks = spark.read.schema(schema).parquet(stored)
 
     held = blocks.select("block", F.explode(F.arrays_zip("pairs", "seen")).alias("p")).select("block", "p.*")
@@ -301,7 +330,7 @@ def align_tokens(docs: DataFrame, a_file: str | Path, b_file: str | Path) -> Dat
     # A block holds a pair once, so no pair is more frequent here than there are blocks.
     back = held.select("block", "pairs").join(totals, "pairs").groupBy("block")
     back = back.agg(F.sort_array(F.collect_list(F.struct("pairs", "n", "best"))).alias("totals"))
-    joined = blocks.drop("pairs", "seen").join(back, "block", "left")
+    joined = blocks.select("block", "packed").join(back, "block", "left")
     empty = F.from_json(F.lit("[]"), "array<struct<pairs:long,n:long,best:long>>")
     result = f"doc_id {kind}, groups string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
     return joined.withColumn("totals", F.coalesce("totals", empty)).mapInArrow(_texts_of_blocks, result)
