@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Levels of the tree that one plan works through.
+_LEVELS_AT_ONCE = 6
 _PARTS = "(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -52,13 +54,13 @@ def _with_wildcard(template: Column, level: int) -> Column:
 
 
 def path_templates(
-    urls: DataFrame, rare_share: float = 0.01, levels: int = 4, prior: float = 5.0
+    urls: DataFrame, rare_share: float = 0.01, prior: float = 5.0
 ) -> DataFrame:
     """``host``, ``shape``, ``template`` and ``purity`` for every host and shape of ``urls``.
 
     ``urls`` has ``host``, ``shape`` and ``blocked`` (null where unlabelled).
-    On each of the first ``levels`` levels a segment that holds less than
-    ``rare_share`` of its parent's urls becomes a wildcard.  Labelled siblings
+    On every level, down to that of the longest path, a segment that holds
+    less than ``rare_share`` of its parent's urls becomes a wildcard.  Labelled siblings
     merge if they lead to the same template and the share of blocked urls of
     each lies on the same side of the host's.  ``purity`` is the template's
     share of blocked urls, smoothed as if ``prior`` more urls had the share
@@ -71,8 +73,10 @@ def path_templates(
         F.count("blocked").alias("labelled"),
         F.coalesce(F.sum(F.col("blocked").cast("int")), F.lit(0)).alias("n_blocked"),
     )
-    tree = counts.withColumn("template", F.col("shape"))
-    for level in range(levels):
+    tree = counts.withColumn("template", F.col("shape")).checkpoint()
+    for level in range(tree.agg(F.max(F.size("shape"))).first()[0] or 0):
+        if level and level % _LEVELS_AT_ONCE == 0:
+            tree = tree.checkpoint()
         parent = Window.partitionBy("host", F.slice("template", 1, level))
         branch = Window.partitionBy("host", F.slice("template", 1, level), F.get("template", F.lit(level)))
         rare = F.sum("n").over(branch) < rare_share * F.sum("n").over(parent)
@@ -82,7 +86,7 @@ def path_templates(
                 F.col("__rare") & (F.size("template") > level),
                 _with_wildcard(F.col("template"), level),
             ).otherwise(F.col("template")),
-        )
+        ).drop("__rare")
     # One row; the tree has one row per host and shape, far fewer than there are urls.
     overall = tree.agg(F.coalesce(F.try_divide(F.sum("n_blocked"), F.sum("labelled")), F.lit(0.0)).alias("__all"))
     # Aggregated and joined, since a common template may occur on every host.
