@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,71 +37,109 @@ _FURNITURE_NAMES = frozenset(
     "navbar navigation newsletter notice pagination pager popup promo promoted related replies reply "
     "search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names that mark an advert, be it longer than the article or inside a line of text.
+_ADVERT_NAMES = frozenset("ad ads adv advert advertisement advertising promo promoted sponsor sponsored".split())
+#: Words that say where or how large a part is, not what it holds.
+_LAYOUT_NAMES = frozenset(
+    "area bar block bottom box button buttons container content form inner items left links list main "
+    "outer page panel posts right section signup site slot top unit wrap wrapper".split()
+)
 #: Starts of names that mark a discussion, which may well be longer than the article.
 _DISCUSSION = re.compile(r"(?:^|\s)(?:comments?|disqus|repl(?:y|ies))(?![a-z])")
 _CONTENT = frozenset(("article", "main"))
-#: Marks of open tags: nothing special, and always left out.  Others number containers
-#: that look like furniture by name only.
-_PLAIN, _OUT = 0, -1
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PAGE = frozenset(("", "html", "body"))
 _PUNCTUATION = re.compile(r"[.,;:!?。，、！？؟،।]")
+#: How much more a path counts that runs through a marked article.
+_MARKED_WEIGHT = 4.0
+
+
+@dataclass(slots=True)
+class _Element:
+    """An element of a page; ``parent`` is its parent's place in the list of all elements."""
+
+    tag: str
+    parent: int
+    path: int
+    #: Never part of the main text, like all that the element holds.
+    out: bool = False
+    #: Looks like furniture, but by name only.
+    named: bool = False
+    #: The outermost ``article`` or ``main`` around or at this element, 0 if there is none.
+    article: int = 0
+
+
+class _Block(NamedTuple):
+    """A piece of text, the innermost element that holds it, and how much of it is linked."""
+
+    element: int
+    text: str
+    linked: int
+
+
+def _names(attrs: dict[str, str]) -> str:
+    return " ".join(attrs.get(k, "") for k in ("class", "id", "role")).lower()
+
+
+def _says_furniture(names: str) -> bool:
+    """Whether one of several names speaks of furniture with at least half of its telling words."""
+    for name in names.split():
+        words = [w for w in re.split(r"[^a-z]+", name) if w and w not in _LAYOUT_NAMES]
+        if words and 2 * sum(w in _FURNITURE_NAMES for w in words) >= len(words):
+            return True
+    return False
 
 
 class _Blocks(HTMLParser):
-    """Collects a page's blocks of text with their tag paths."""
+    """Collects a page's blocks of text with the elements around them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, int]] = []
-        self.blocks: list[tuple[str, str, int, bool]] = []
-        self.marks: list[list[int]] = []
-        self.named: list[bool] = []
+        self.elements = [_Element("", 0, 0)]
+        self.paths: dict[tuple[int, str], int] = {}
+        self.open = [0]
+        self.blocks: list[_Block] = []
         self.pieces: list[str] = []
+        self.muted: list[str] = []
         self.linked = 0
         self.links = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
-        marks = [mark for _, _, mark in self.open if mark != _PLAIN]
-        if text and _OUT not in marks:
-            path = "/".join(label for _, label, _ in self.open)
-            inside = any(tag in _CONTENT for tag, _, _ in self.open)
-            self.blocks.append((path, text, self.linked, inside))
-            self.marks.append(marks)
-        self.pieces, self.linked = [], 0
-
-    def _mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
-        if tag in ("html", "body"):
-            return _PLAIN
-        in_content = any(t in _CONTENT for t, _, _ in self.open)
-        if tag in _FURNITURE or tag == "header" and not in_content:
-            return _OUT
-        given = {k: v or "" for k, v in attrs}
-        names = " ".join(given.get(k, "") for k in ("class", "id", "role")).lower()
-        if "hidden" in given or _DISCUSSION.search(names):
-            return _OUT
-        if tag != "form" and _FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)):
-            return _PLAIN
-        self.named.append(in_content)
-        return len(self.named)
-
-    def content(self) -> list[tuple[str, str, int, bool]]:
-        """The blocks outside furniture.
+        if text and not self.elements[self.open[-1]].out:
+            self.blocks.append(_Block(self.open[-1], text, self.linked))
+        self.pieces, self.linked, self.muted = [], 0, []
 
-        A form, or a container with a name of furniture, is a mere wrapper if
-        it holds most of the unlinked text of the article or page around it.
-        """
-        held, total = [0] * (len(self.named) + 1), {True: 0, False: 0}
-        for (_, text, linked, inside), marks in zip(self.blocks, self.marks, strict=True):
-            size = max(0, len(text) - linked)
-            total[False] += size
-            total[True] += size if inside else 0
-            for mark in marks:
-                held[mark] += size
-        wrappers = {m for m, in_content in enumerate(self.named, 1) if 2 * held[m] > total[in_content]}
-        return [block for block, marks in zip(self.blocks, self.marks, strict=True) if wrappers.issuperset(marks)]
+    def _element(self, tag: str, attrs: dict[str, str]) -> _Element:
+        """A new element under the innermost open one."""
+        parent = self.open[-1]
+        around = self.elements[parent]
+        label = f"{tag}.{attrs['class']}" if attrs.get("class") else tag
+        path = self.paths.setdefault((around.path, label), len(self.paths) + 1)
+        new = _Element(tag, parent, path, out=around.out, article=around.article)
+        if tag in _PAGE:
+            return new
+        # The id of a heading repeats its words.
+        names = _names(attrs if tag not in _HEADINGS else attrs | {"id": ""})
+        new.out |= tag in _FURNITURE or tag == "header" and not around.article
+        new.out |= "hidden" in attrs or bool(_DISCUSSION.search(names)) or not _ADVERT_NAMES.isdisjoint(names.split())
+        new.named = tag == "form" or _says_furniture(names)
+        if tag in _CONTENT and not new.article and not new.out and not new.named:
+            new.article = len(self.elements)
+        return new
+
+    def _leave_furniture(self) -> None:
+        """An unclosed menu or advert ends where the article begins."""
+        first = next((k for k, i in enumerate(self.open) if self.elements[i].out or self.elements[i].named), None)
+        if first is not None:
+            del self.open[first:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        given = {k: v or "" for k, v in attrs}
         if tag in _INLINE:
+            advert = "hidden" in given or not _ADVERT_NAMES.isdisjoint(given.get("class", "").lower().split())
+            if tag not in _VOID and (self.muted or advert):
+                self.muted.append(tag)
             self.links += tag == "a"
             self.pieces.append(" " if tag == "br" else "")
             return
@@ -107,28 +147,28 @@ class _Blocks(HTMLParser):
         self.links = 0
         if tag in _VOID:
             return
-        mark = self._mark(tag, attrs)
-        if tag == "body" or tag in _CONTENT and mark == _PLAIN and not any(t in _CONTENT for t, _, _ in self.open):
-            # An unclosed menu or advert ends where the article begins.
-            while self.open and self.open[-1][0] not in ("html", "body") and any(m != _PLAIN for _, _, m in self.open):
-                self.open.pop()
-        elif tag == "p" or tag == "li":
-            if self.open and self.open[-1][0] == tag:
-                self.open.pop()
-        kind = dict(attrs).get("class") or ""
-        self.open.append((tag, f"{tag}.{kind}" if kind else tag, mark))
+        if tag == "body" or tag in _CONTENT and not self.elements[self.open[-1]].article and not _says_furniture(_names(given)):
+            self._leave_furniture()
+        elif tag in ("p", "li") and self.elements[self.open[-1]].tag == tag:
+            self.open.pop()
+        self.elements.append(self._element(tag, given))
+        self.open.append(len(self.elements) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _INLINE:
             self.links = max(0, self.links - (tag == "a"))
+            if self.muted and self.muted[-1] == tag:
+                self.muted.pop()
             return
-        if any(t == tag for t, _, _ in self.open):
+        if any(self.elements[i].tag == tag for i in self.open):
             self._end_block()
             self.links = 0
-            while self.open.pop()[0] != tag:
+            while self.elements[self.open.pop()].tag != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
+        if self.muted:
+            return
         self.pieces.append(data)
         self.linked += len(data.strip()) if self.links else 0
 
@@ -136,39 +176,84 @@ class _Blocks(HTMLParser):
         super().close()
         self._end_block()
 
+    def within(self, chosen: set[int]) -> list[bool]:
+        """Per element, whether it is one of ``chosen`` or lies in one."""
+        inside = [False] * len(self.elements)
+        for i, element in enumerate(self.elements):
+            inside[i] = i in chosen or i > 0 and inside[element.parent]
+        return inside
 
-def _path_ratios(blocks: list[tuple[str, str, int, bool]]) -> dict[str, float]:
-    """Per path: text and punctuation per block, smoothed over neighbours, less what is linked."""
-    size = np.array([max(0, len(text) - 2 * linked) for _, text, linked, _ in blocks], float)
-    stops = np.array([len(_PUNCTUATION.findall(text)) for _, text, _, _ in blocks], float)
+    def content(self) -> list[_Block]:
+        """The blocks outside furniture.
+
+        A form, or a container with a name of furniture, is a mere wrapper if
+        it holds most of the unlinked text of the article or page around it.
+        """
+        marked = any(self.elements[b.element].article for b in self.blocks)
+        held = [0] * len(self.elements)
+        for element, text, linked in self.blocks:
+            if self.elements[element].article or not marked:
+                held[element] += max(0, len(text) - linked)
+        for i in range(len(held) - 1, 0, -1):
+            held[self.elements[i].parent] += held[i]
+        furniture = {i for i, e in enumerate(self.elements) if e.named and 2 * held[i] <= held[e.article]}
+        left_out = self.within(furniture)
+        return [block for block in self.blocks if not left_out[block.element]]
+
+
+def _path_ratios(blocks: list[_Block], elements: list[_Element]) -> dict[int, float]:
+    """Per path: text and punctuation per block, smoothed over neighbours, less what is linked.
+
+    In a marked article links are sources rather than menus, so linked text counts there.
+    """
+    marked = np.array([elements[b.element].article > 0 for b in blocks])
+    size = np.array([len(b.text) if m else max(0, len(b.text) - 2 * b.linked) for b, m in zip(blocks, marked, strict=True)], float)
+    stops = np.array([len(_PUNCTUATION.findall(b.text)) for b in blocks], float)
     kernel = np.array([0.25, 0.5, 0.25])
-    fused = np.sqrt(np.convolve(size, kernel, "same")[: len(blocks)] * (1 + np.convolve(stops, kernel, "same")[: len(blocks)]))
-    held: dict[str, list[float]] = {}
-    for (path, *_), value in zip(blocks, fused.tolist(), strict=True):
-        held.setdefault(path, []).append(value)
-    own = {path for (path, *_), n in zip(blocks, size.tolist(), strict=True) if n}
-    return {path: sum(values) / len(values) if path in own else 0.0 for path, values in held.items()}
+    smoothed = np.convolve(size, kernel)[1:-1] * (1 + np.convolve(stops, kernel)[1:-1])
+    # Fused with the block's own text, so that a short line next to the article gains little.
+    fused = (smoothed * size * (1 + stops)) ** 0.25
+    fused *= np.where(marked, _MARKED_WEIGHT, 1.0)
+    held: dict[int, list[float]] = {}
+    for block, value, own in zip(blocks, fused.tolist(), size.tolist(), strict=True):
+        held.setdefault(elements[block.element].path, []).append(value if own else 0.0)
+    return {path: sum(values) / len(values) for path, values in held.items()}
 
 
-def page_text(html: str, share: float = 0.25) -> str:
+def page_text(html: str, share: float = 0.4) -> str:
     """The main text of a page: its content blocks in order, joined by spaces.
 
     Menus, forms, notices, adverts and comments are left out by tag or name.
-    A page that marks its article keeps all other blocks of it, linked ones
-    too; on other pages a path stays if its ratio is at least ``share`` of the
-    best path's.
+    Of the other blocks those are content whose path has a ratio of at least
+    ``share`` of the best path's.  They also bring in what belongs to them:
+    the whole article where the page marks one, else headings and unlinked
+    blocks in the same container.
     """
     page = _Blocks()
     page.feed(html)
     page.close()
-    blocks = page.content()
+    blocks, elements = page.content(), page.elements
     if not blocks:
         return ""
-    if any(inside for *_, inside in blocks):
-        return " ".join(text for _, text, _, inside in blocks if inside)
-    ratios = _path_ratios(blocks)
-    least = share * max(ratios.values())
-    return " ".join(text for path, text, _, _ in blocks if ratios[path] >= least and ratios[path] > 0)
+    ratios = _path_ratios(blocks, elements)
+    best = max(ratios, key=ratios.__getitem__)
+    paths = {path for path, ratio in ratios.items() if ratio > 0 and ratio >= share * ratios[best]}
+    chosen = [b for b in blocks if elements[b.element].path in paths]
+    articles = {elements[b.element].article for b in chosen} - {0}
+    if any(elements[b.element].article for b in chosen if elements[b.element].path == best):
+        return " ".join(b.text for b in blocks if elements[b.element].article in articles)
+    around = {elements[b.element].parent for b in chosen}
+    near = page.within({i for i in around if elements[i].tag not in _PAGE})
+
+    def belongs(block: _Block) -> bool:
+        element = elements[block.element]
+        if element.path in paths:
+            return True
+        if element.tag in _HEADINGS:
+            return near[block.element] or element.parent in around
+        return near[block.element] and 2 * block.linked < len(block.text)
+
+    return " ".join(b.text for b in blocks if belongs(b))
 
 
 def main_text(html: Column) -> Column:

@@ -273,6 +273,21 @@ def test_main_text_reads_wrappers_named_like_furniture(wrapper):
     assert page_text(page) == " ".join(["A long sentence, with more to say, and more."] * 5)
 
 
+def test_path_ratios_find_an_article_that_no_tag_marks():
+    prose = " ".join(["A long sentence, with more to say, and more."] * 5)
+    parts = f"<h1>Title</h1><p>{prose}</p><p>Short.</p><h2 id='share'>Share</h2><p>{prose} <a>Source</a></p>"
+    around = "<div><ul><li><a>Home</a></li><li><a>News</a></li></ul></div>{}<div class='fine'>All rights reserved</div>"
+    want = f"Title {prose} Short. Share {prose} Source"
+    for tag in ("article", "div", "section"):
+        assert page_text(around.format(f"<{tag}>{parts}</{tag}>")) == want
+
+
+def test_main_text_reads_names_by_most_of_their_words():
+    kept = '<p class="notice-board-history">First.</p><p id="search-for-truth">Second.</p>'
+    left_out = '<div class="share-buttons">x</div><p>Third <span class="ad">x</span>here.</p><div class="ad">x x x x x x x x x</div>'
+    assert page_text(f"<article>{kept}{left_out}</article>") == "First. Second. Third here."
+
+
 def test_urls_follow_the_longest_rule_then_their_template(spark):
     urls = ["https://A.Example.org/en/12?q", "http://example.org/es/", "x.com/de/1", None, "http://b.com", "ftp://notorg/x"]
     rows = [(i, u) for i, u in enumerate(urls)]
