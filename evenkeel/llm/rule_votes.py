@@ -1,9 +1,9 @@
 """Quality rules combined by weak supervision.
 
 Each rule calls a text good (1) or bad (-1) or abstains (0).  Expectation
-maximisation over all texts' votes estimates how accurate each rule is; a
-text is then kept by its posterior probability of being good, not because
-every rule passes it.
+maximisation over all texts' votes estimates how accurate each rule is on good
+texts and on each kind of bad ones; a text is then kept by its posterior
+probability of being good, not because every rule passes it.
 """
 
 from __future__ import annotations
@@ -92,6 +92,11 @@ def _vote(value: Column, good: Column, bad: Column) -> Column:
     return F.when(value.isNull(), 0).when(bad, -1).when(good, 1).otherwise(0)
 
 
+#: The rules that know each kind of bad text, by their place in ``quality_votes``.  A rule that
+#: stands in no kind has nobody to bear it out, so its vote alone condemns no text.
+BAD_KINDS = {"symbols": (0, 6, 7), "repetition": (1, 2, 3, 8)}
+
+
 def quality_votes() -> list[Column]:
     """The rules' votes on the columns of ``text_measures``."""
 
@@ -100,7 +105,7 @@ def quality_votes() -> list[Column]:
 
     symbols, shouting = ratio("n_symbols", "n_words"), ratio("n_upper", "word_chars")
     copies, repeats = ratio("n_dup_lines", "n_lines"), ratio("n_repeat_words", "n_words")
-    length = ratio("word_chars", "n_words")
+    length, density = ratio("word_chars", "n_words"), ratio("n_symbols", "word_chars")
     return [
         _vote(symbols, symbols <= 0.02, symbols > 0.1),
         _vote(shouting, shouting < 0.15, shouting > 0.3),
@@ -108,87 +113,86 @@ def quality_votes() -> list[Column]:
         _vote(repeats, repeats <= 0.05, repeats > 0.2),
         _vote(length, length.between(3, 9), ~length.between(2, 14)),
         _vote(F.col("n_words"), F.col("n_words") >= 50, F.col("n_words") < 10),
+        _vote(density, density <= 0.005, density > 0.02),
+        _vote(symbols, F.col("n_symbols") <= 2, F.col("n_symbols") >= 6),
+        _vote(repeats, repeats <= 0.25, repeats > 0.5),
     ]
 
 
-def rule_accuracies(votes: DataFrame, n_rules: int, rounds: int = 30) -> DataFrame:
-    """One row: ``good``, the share of good texts, and each rule's accuracies.
+def _total(values: Column, part: Callable[[Column], Column]) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda done, v: done + part(v))
 
-    ``on_good`` and ``on_bad`` hold, per rule, how often its vote is right on
-    a good and on a bad text; they are apart because each rule knows only
-    one kind of bad text.  A rule is written so that it seldom condemns a
-    good text: ``on_good`` stays at 0.99 or above.  ``votes`` has an array column of that name.  Texts
-    are first counted by their votes, of which there are at most 3 to the
-    power of ``n_rules``; expectation maximisation runs over these counts
-    inside one expression.
-    """
-    patterns = votes.groupBy("votes").agg(F.count(F.lit(1)).alias("n"))
-    counted = patterns.agg(F.collect_list(F.struct("votes", "n")).alias("patterns"))
 
-    def total(posts: Column, part: Callable[[Column], Column]) -> Column:
-        return F.aggregate(posts, F.lit(0.0), lambda done, p: done + part(p))
+def posterior(votes: Column, share: Column, against: Column) -> Column:
+    """Probabilities that a text is good, and that it is bad of each kind, given the rules' votes."""
+
+    def likelihood(part: Column, rates: Column) -> Column:
+        chances = F.zip_with(votes, rates, lambda v, r: F.when(v == -1, F.log(r)).when(v == 1, F.log(1 - r)).otherwise(0.0))
+        return F.exp(F.log(part) + _total(chances, lambda c: c))
+
+    return _let(F.zip_with(share, against, likelihood), lambda each: F.transform(each, lambda x: x / _total(each, lambda y: y)))
+
 
-    def share(part: Column, whole: Column, least: float) -> Column:
-        return F.least(F.greatest((part + 1.0) / (whole + 2.0), F.lit(least)), F.lit(0.999))
+def rule_accuracies(votes: DataFrame, n_rules: int, kinds: list[tuple[int, ...]], rounds: int = 30) -> DataFrame:
+    """One row: ``share`` of good texts and of each kind of bad ones, and the rules' votes on them.
+
+    ``against`` holds, for good texts and for each kind of bad ones, how often
+    each rule that votes does so against the text: its error on good texts, its
+    accuracy on bad ones.  All of them are estimated freely; ``kinds`` names
+    the rules that are expected to know a kind, which only sets the start.
+    ``votes`` has an array column of that name.  Texts are first counted by
+    their votes, of which there are at most 3 to the power of ``n_rules``;
+    expectation maximisation runs over these counts inside one expression.
+    """
+    patterns = votes.groupBy("votes").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    counted = patterns.agg(F.collect_list(F.struct("votes", "n")).alias("patterns"))
+    classes = F.sequence(F.lit(0), F.lit(len(kinds)))
+    rules = F.sequence(F.lit(0), F.lit(n_rules - 1))
 
     def improved(state: Column) -> Column:
-        posts = F.transform(
+        held = F.transform(
             F.col("patterns"),
             lambda p: F.struct(
                 p["votes"].alias("votes"),
-                p["n"].cast("double").alias("n"),
-                posterior(p["votes"], state["good"], state["on_good"], state["on_bad"]).alias("p"),
+                F.transform(posterior(p["votes"], state["share"], state["against"]), lambda x: x * p["n"]).alias("n"),
             ),
         )
 
-        def right(held: Column, k: int, vote: int, least: float) -> Column:
-            def weight(p: Column) -> Column:
-                return p["n"] * (p["p"] if vote == 1 else 1 - p["p"])
-
-            agreed = total(held, lambda p: F.when(p["votes"][k] == vote, weight(p)).otherwise(0.0))
-            return share(agreed, total(held, lambda p: F.when(p["votes"][k] != 0, weight(p)).otherwise(0.0)), least)
+        def against(texts: Column, c: Column, k: Column) -> Column:
+            no = _total(texts, lambda t: F.when(t["votes"][k] == -1, t["n"][c]).otherwise(0.0))
+            voted = _total(texts, lambda t: F.when(t["votes"][k] != 0, t["n"][c]).otherwise(0.0))
+            return F.least(F.greatest((no + 0.1) / (voted + 0.2), F.lit(0.001)), F.lit(0.999))
 
-        def estimate(held: Column) -> Column:
+        def estimate(texts: Column) -> Column:
+            whole = _total(F.col("patterns"), lambda p: p["n"])
             return F.struct(
-                share(total(held, lambda p: p["n"] * p["p"]), total(held, lambda p: p["n"]), 0.001).alias("good"),
-                F.array(*(right(held, k, 1, 0.99) for k in range(n_rules))).alias("on_good"),
-                F.array(*(right(held, k, -1, 0.01) for k in range(n_rules))).alias("on_bad"),
+                F.transform(classes, lambda c: (_total(texts, lambda t: t["n"][c]) + 1) / (whole + len(kinds) + 1)).alias("share"),
+                F.transform(classes, lambda c: F.transform(rules, lambda k: against(texts, c, k))).alias("against"),
             )
 
-        return _let(posts, estimate)
+        return _let(held, estimate)
 
-    # At the start one vote against a text outweighs all the others for it.
+    first = [[0.02] * n_rules, *([0.6 if k in kind else 0.05 for k in range(n_rules)] for kind in kinds)]
     start = F.struct(
-        F.lit(0.5).alias("good"),
-        F.array_repeat(F.lit(0.99), n_rules).alias("on_good"),
-        F.array_repeat(F.lit(0.3), n_rules).alias("on_bad"),
+        F.array(F.lit(0.8), *(F.lit(0.2 / len(kinds)) for _ in kinds)).alias("share"),
+        F.array(*(F.array(*map(F.lit, rates)) for rates in first)).alias("against"),
     )
     fitted = F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, lambda state, _: improved(state))
     return counted.select(fitted.alias("__fit")).select("__fit.*")
 
 
-def posterior(votes: Column, good: Column, on_good: Column, on_bad: Column) -> Column:
-    """Probability that a text is good, given the rules' votes."""
-    weight = F.transform(
-        F.zip_with(on_good, on_bad, lambda g, b: F.struct(F.log(g / (1 - b)).alias("yes"), F.log((1 - g) / b).alias("no"))),
-        lambda w, k: F.when(votes[k] == 1, w["yes"]).when(votes[k] == -1, w["no"]).otherwise(0.0),
-    )
-    odds = F.aggregate(weight, F.log(good / (1 - good)), lambda done, w: done + w)
-    return 1 / (1 + F.exp(-odds))
-
-
 def judge_quality(docs: DataFrame, keep_from: float = 0.5) -> DataFrame:
     """``doc_id``, the measures of ``text_measures``, ``votes``, ``p_good`` and ``kept`` per row.
 
-    A text is kept if ``p_good`` is ``keep_from`` or more.  Rules abstain on
-    what an empty or null text lacks; only its length speaks against it.
-    The measures are written to the shared folder once, since the accuracies
-    need all of them before the first text can be judged.
+    A text is kept if it has a word and ``p_good`` is ``keep_from`` or more.
+    Rules abstain on what an empty or null text lacks.  The measures are
+    written to the shared folder once, since the accuracies need all of them
+    before the first text can be judged.
     """
     measured = docs.select("doc_id", text_measures(F.col("text")).alias("m")).select("doc_id", "m.*")
     votes = quality_votes()
     voted = measured.withColumn("votes", F.array(*votes)).checkpoint()
     # The fit is one row.
-    fitted = F.broadcast(rule_accuracies(voted, len(votes)))
-    judged = voted.join(fitted).withColumn("p_good", posterior(*map(F.col, ("votes", "good", "on_good", "on_bad"))))
-    return judged.withColumn("kept", F.col("p_good") >= keep_from).drop("good", "on_good", "on_bad")
+    fitted = F.broadcast(rule_accuracies(voted, len(votes), list(BAD_KINDS.values())))
+    judged = voted.join(fitted).withColumn("p_good", posterior(F.col("votes"), F.col("share"), F.col("against"))[0])
+    return judged.withColumn("kept", (F.col("n_words") > 0) & (F.col("p_good") >= keep_from)).drop("share", "against")

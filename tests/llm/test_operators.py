@@ -17,7 +17,7 @@ from evenkeel.llm.near_duplicates import near_duplicates
 from evenkeel.llm.passage_search import find_passages, words_hit
 from evenkeel.llm.path_templates import judge_urls, path_templates
 from evenkeel.llm.repeated_text import remove_repeats
-from evenkeel.llm.rule_votes import judge_quality
+from evenkeel.llm.rule_votes import judge_quality, posterior
 from evenkeel.llm.source_mix import mix_sources
 from evenkeel.llm.surrogates import Surrogates, shared_surrogates, with_surrogates
 from evenkeel.llm.text import word_count
@@ -179,6 +179,23 @@ def test_quality_measures_and_votes(spark):
     assert (got[200].n_words, got[200].n_repeat_words, got[100].n_symbols) == (150, 150, 180)
 
 
+def test_a_weak_vote_alone_condemns_no_text(spark):
+    good = [(i, ". ".join(" ".join(_prose(12)) for _ in range(8)), "a") for i in range(80)]
+    bad = [(100 + i, " ".join(w + "%%%" for w in _prose(60)), "a") for i in range(10)]
+    short = [(200 + i, "Only a few plain words here.", "a") for i in range(3)]
+    got = {r.doc_id: r for r in judge_quality(spark.createDataFrame(good + bad + short, DOCS)).collect()}
+    assert sum(v == -1 for v in got[200].votes) == 1 and got[200].kept
+    assert sum(v == -1 for v in got[100].votes) == 3 and not got[100].kept
+
+
+def test_posterior_equals_the_rule_of_bayes(spark):
+    share, against, votes = [0.7, 0.2, 0.1], [[0.1, 0.2, 0.3], [0.9, 0.3, 0.2], [0.2, 0.6, 0.5]], [-1, 0, 1]
+    each = [s * a[0] * (1 - a[2]) for s, a in zip(share, against, strict=True)]
+    row = spark.createDataFrame([(votes, share, against)], "v array<int>, s array<double>, a array<array<double>>")
+    got = row.select(posterior(F.col("v"), F.col("s"), F.col("a"))).first()[0]
+    assert got == pytest.approx([x / sum(each) for x in each])
+
+
 def test_classifiers_learn_what_they_are_shown(spark):
     # "vileword" and "foulname" are made up for the test.
     plain = [(i, " ".join(_prose(60)), 0) for i in range(800)]
