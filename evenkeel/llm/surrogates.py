@@ -9,6 +9,7 @@ entities of a kind and format share one, without any table of entities.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Iterator
 
@@ -39,21 +40,29 @@ _TITLES = (
     "Mr Mrs Ms Miss Dr Prof Herr Frau Fräulein Monsieur Madame Mademoiselle Mme Mlle "
     "Señor Señora Señorita Sr Sra Srta Signor Signora господин госпожа Κύριος Κυρία"
 )
+#: Words by which writers give their own name.
+_INTRODUCTIONS = "[Mm]y name is|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es|[Mm]i chiamo|[Мм]еня зовут"
 _NAME = r"[^\W\d_]\w*(?:['’-]\w+)*"
 _ENTITY = re.compile(
-    r"""(?P<email>(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})
+    r"""(?P<account>(?<!\w)[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w))
+    |(?P<apikey>(?<!\w)(?:(?:AKIA|ASIA)[0-9A-Z]{16}|[a-z]{2}_(?:live|test)_[0-9A-Za-z]{10,}|gh[a-z]_[0-9A-Za-z]{36,}|xox[a-z]-[\w-]{10,}|AIza[\w-]{35})(?!\w))
+    |(?P<ipv6>(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:]))
+    |(?P<email>(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})
     |(?P<secret>(?<=[=:\s"'])(?=[0-9a-fA-F]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?!\w))
     |(?P<ip>(?<![\w.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)){3}(?![\w]|\.\d))
     |(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}|\(\d{2,4}\)[ ]?\d{3,4}[ .-]?\d{3,4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w))
-    |(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w))
+    |(?P<card>(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3})?|\d{4}[ -]\d{6}[ -]\d{5})(?!\w))
     |(?P<idnumber>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))""",
     re.VERBOSE,
 )
+#: The part of a service's key that names the service.
+_ISSUER = re.compile(r"AKIA|ASIA|[a-z]{2}_(?:live|test)_|gh[a-z]_|xox[a-z]-|AIza")
 _CREDENTIAL_NAME = re.compile(r"(?i)(?<![^\W_])(?:token|secret|password|passwd|pwd|api[_-]?key)[\"']?\s?\Z")
 _CREDENTIAL = re.compile(r"[=:]\s?[\"']?([^\s\"']{6,})")
+_WORD_END = re.compile(r"(?!\w)")
 _MARK = re.compile(r"[\d@]")
 _SPACE = re.compile(r"\s")
-_TITLED = re.compile(rf"\b(?:{'|'.join(_TITLES.split())})\.?\s+((?:{_NAME})(?:[ ](?=[^\W\d_a-z])(?:{_NAME})){{0,2}})")
+_TITLED = re.compile(rf"\b(?:{'|'.join(_TITLES.split())}|{_INTRODUCTIONS})\.?\s+((?:{_NAME})(?:[ ](?=[^\W\d_a-z])(?:{_NAME})){{0,2}})")
 
 
 class Surrogates:
@@ -62,21 +71,35 @@ class Surrogates:
     def __init__(self, key: str) -> None:
         self.key = hashlib.sha256(key.encode()).digest()
 
-    def _moved(self, values: list[int], sizes: list[int], kind: str) -> list[int]:
-        """A keyed permutation of all lists with values below ``sizes``.
+    def _mixed(self, values: list[int], sizes: list[int], kind: str, sign: int) -> list[int]:
+        """A keyed permutation of all lists with values below ``sizes``; ``sign`` -1 undoes it.
 
         In turn each half is shifted by amounts that depend on the other
         half alone, so every step can be undone and no two lists meet.
         """
         values, middle = list(values), len(values) // 2
-        for step in range(6):
-            fixed, moving = (range(middle), range(middle, len(values))) if step % 2 else (range(middle, len(values)), range(middle))
+        low, high, widths = range(middle), range(middle, len(values)), bytes(n % 251 for n in sizes)
+        for step in range(6)[::sign]:
+            fixed, moving = (low, high) if step % 2 else (high, low)
             seed = b"%b%d|%b|%b" % (self.key, step, kind.encode(), bytes(values[i] for i in fixed))
-            shifts = hashlib.shake_128(seed + bytes(n % 251 for n in sizes)).digest(2 * len(moving))
+            shifts = hashlib.shake_128(seed + widths).digest(2 * len(moving))
             for k, i in enumerate(moving):
-                values[i] = (values[i] + int.from_bytes(shifts[2 * k : 2 * k + 2])) % sizes[i]
+                values[i] = (values[i] + sign * int.from_bytes(shifts[2 * k : 2 * k + 2])) % sizes[i]
         return values
 
+    def _moved(self, values: list[int], sizes: list[int], kind: str) -> list[int]:
+        """A keyed permutation that leaves no list as it is.
+
+        The list is mixed, its last value is moved on by less than a full
+        turn, and the mixing is undone: only equal lists could end up equal.
+        """
+        if not values:
+            return []
+        mixed = self._mixed(values, sizes, kind, 1)
+        step = hashlib.shake_128(b"%b|%b|%d" % (self.key, kind.encode(), len(values))).digest(4)
+        mixed[-1] = (mixed[-1] + 1 + int.from_bytes(step) % (sizes[-1] - 1)) % sizes[-1]
+        return self._mixed(mixed, sizes, kind, -1)
+
     def like(self, text: str, kind: str, places: dict = _PLACES) -> str:
         """``text`` with every letter and digit replaced by one of its kind; case is kept."""
         at = [i for i, c in enumerate(text) if c.lower() in places]
@@ -103,6 +126,19 @@ class Surrogates:
         moved = self._moved([int(p) - a for p, a in zip(parts, low, strict=True)], sizes, "ip")
         return ".".join(str(a + m) for a, m in zip(low, moved, strict=True))
 
+    def ipv6(self, text: str) -> str:
+        return self.like(text, "ipv6", _HEX_PLACES)
+
+    def account(self, text: str) -> str:
+        """An international bank account: the country stays, and the check digits are right."""
+        rest = self.like(text[4:], "account" + text[:2])
+        return f"{text[:2]}{98 - _account_remainder(text[:2] + '00' + rest):02d}{rest}"
+
+    def apikey(self, text: str) -> str:
+        """What names the service stays."""
+        issuer = _ISSUER.match(text)[0]
+        return issuer + self.like(text[len(issuer) :], "apikey" + issuer)
+
     def card(self, text: str) -> str:
         """The issuer's first digit stays, and a right check digit stays right."""
         digits = [int(c) for c in text if c.isdigit()]
@@ -132,7 +168,11 @@ class Surrogates:
         """The text with surrogates, and its entities as (kind, original, surrogate)."""
         found: list[tuple[int, int, str]] = []
         for start, end in _marked_stretches(text):
-            found += [(m.start(), m.end(), m.lastgroup) for m in _ENTITY.finditer(text, start, end)]
+            while m := _ENTITY.search(text, start, end):
+                right = _is_right(m.lastgroup, m[0])
+                found += [(m.start(), m.end(), m.lastgroup)] if right else []
+                # What only looks like an account or address may still hold another entity.
+                start = m.end() if right else _WORD_END.search(text, m.start() + 1).start()
         for m in _CREDENTIAL.finditer(text):
             if _CREDENTIAL_NAME.search(text, max(0, m.start() - 12), m.start()):
                 found.append((*m.span(1), "secret"))
@@ -169,6 +209,24 @@ def _marked_stretches(text: str) -> list[tuple[int, int]]:
     return out
 
 
+def _account_remainder(account: str) -> int:
+    """A bank account number, country last and letters as 10 to 35, modulo 97."""
+    plain = account.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def _is_right(kind: str, text: str) -> bool:
+    """Whether check digits or syntax bear out kinds that other text may resemble."""
+    if kind == "account":
+        return _account_remainder(text) == 1
+    if kind == "ipv6":
+        try:
+            ipaddress.IPv6Address(text)
+        except ValueError:
+            return False
+    return True
+
+
 def _check_digit(digits: list[int]) -> int:
     """The last digit that makes a card number right (Luhn)."""
     doubled = [d if i % 2 else d * 2 - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
@@ -178,8 +236,9 @@ def _check_digit(digits: list[int]) -> int:
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_entities`` of each text.
 
-    Found are e-mail and IP addresses, telephone, card and identity numbers,
-    credentials, and names after a form of address.  The same ``key`` gives
+    Found are e-mail and IP addresses, telephone, card, bank account and
+    identity numbers, credentials, and names after a form of address or "my
+    name is".  No surrogate equals what it replaces.  The same ``key`` gives
     the same surrogates in every table.  Null stays null with 0 entities;
     other columns stay as they are, except one named ``n_entities``.
     """

@@ -268,6 +268,34 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert shared_surrogates(spark.createDataFrame(rows, DOCS), "k").collect() == []
 
 
+def test_no_surrogate_equals_its_original_and_none_meet():
+    for key in map(str, range(60)):
+        made = Surrogates(key)
+        names = [a + b + "a" for a in "BDKLMN" for b in "aeiou"]
+        assert all(made.name(n) != n for n in names) and len({made.name(n) for n in names}) == len(names)
+        assert all(made.email(f"{c}@example.com") != f"{c}@example.com" for c in "abcde1")
+
+
+def test_every_kind_of_entity_ends_where_it_ends():
+    # All numbers, keys and names are made up for the test.
+    made = Surrogates("k")
+
+    def kinds(text: str) -> list[tuple[str, str]]:
+        return [(kind, original) for kind, original, _ in made.replaced(text)[1]]
+
+    card = "4111 1111 1111 1111"
+    assert kinds(f"{card} 12/27") == [("card", card)]
+    assert made.replaced(f"{card} 12/27")[0][:19] == made.replaced(card)[0]
+    assert kinds("4537855499667849 239.98.141.179") == [("card", "4537855499667849"), ("ip", "239.98.141.179")]
+    account = "DE89 3704 0044 0532 0130 00"
+    assert kinds(f"to {account}.") == [("account", account)]
+    assert kinds(made.replaced(account)[0]) == [("account", made.replaced(account)[0])]
+    assert kinds("AB12 4111 1111 1111 1111") == [("card", card)]
+    assert kinds("at 12:34:56 from 2001:db8::8a2e:370:7334") == [("ipv6", "2001:db8::8a2e:370:7334")]
+    assert kinds("AKIA" + "Q7" * 8 + " sk_live_" + "a1B2" * 5) == [("apikey", "AKIA" + "Q7" * 8), ("apikey", "sk_live_" + "a1B2" * 5)]
+    assert kinds("Hello, my name is Nora Tamm.") == [("name", "Nora"), ("name", "Tamm")]
+
+
 def test_main_text_leaves_out_furniture():
     article = "<article><h1>Title</h1><p>One &amp; two<br>three <b>four<p>Five.</article>"
     page = f'<body><nav><a href=x>menu</a></nav><div class="ad">buy<p>now</div><aside>side</aside>{article}<section id="comments"><p>me too</section><footer>end</footer>'
