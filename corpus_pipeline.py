@@ -21,6 +21,7 @@ from evenkeel.llm.surrogates import with_surrogates
 from evenkeel.llm.text import labelled_sample, word_count
 from evenkeel.llm.toxicity import toxicity_score, train_toxicity
 from evenkeel.operators.join import broadcast_join
+from evenkeel.operators.ordering import rank_rows
 from evenkeel.session import job_dir
 from evenkeel.sources.tables import read_table
 
@@ -35,27 +36,38 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; of rows that repeat an id, one."""
-    groups = near_duplicates(docs, width=5, similarity=0.8).checkpoint()
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    left = broadcast_join(docs, copies, "doc_id", "left_anti", max_bytes=SENT_BYTES)
-    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return left
-    # Rows without an id are no repeats of one another.
-    named = left.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    return named.unionByName(left.where("doc_id IS NULL"))
+    """The document with the smallest id of each group; texts without words all stay.
+
+    Where ids repeat or are missing, rows are told apart by their place in
+    the order of ids instead, so that different texts under one id stay.
+    """
+    unclear = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    if unclear.isEmpty():
+        return _first_of_groups(docs, "doc_id")
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    order = [F.col("doc.doc_id").asc_nulls_last(), F.xxhash64("text"), F.col("text")]
+    return _first_of_groups(rank_rows(whole, order, "row"), "row").select("doc.*")
+
+
+def _first_of_groups(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` without those whose text is near that of a row with a smaller ``key``."""
+    groups = near_duplicates(docs.select(F.col(key).alias("doc_id"), "text"), width=5, similarity=0.8).checkpoint()
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(key))
+    return broadcast_join(docs, copies, key, "left_anti", max_bytes=SENT_BYTES)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of ``benchmark``."""
-    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("hits") == 0).select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    found = find_passages(whole, read_table(spark, sf_dir, "benchmark"))
+    return found.where(F.size("hits") == 0).select("doc.*")
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data; lengths stay the same."""
-    return with_surrogates(docs, surrogate_key(spark)).select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    replaced = with_surrogates(whole, surrogate_key(spark))
+    return replaced.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
