@@ -54,23 +54,33 @@ def read_current(spark: SparkSession, out_root: str, schema: str) -> DataFrame:
 # -- word counts --------------------------------------------------------------
 
 
+WORD_COUNT_SCHEMA = "word string, n bigint"
+
+
 def word_count_stream(lines: DataFrame, out_root: str, checkpoint: str, wait: bool = True) -> StreamingQuery:
     """Keep ``word``, ``n`` current over a stream of text lines (column ``value``).
 
-    Each batch of files updates the counts; the count table is replaced
-    whole by a snapshot numbered with the batch id.
+    Each batch of files updates the counts: its own are added to those of
+    the newest earlier snapshot and written as the snapshot numbered with
+    the batch id.  The snapshots are the only state, so a batch takes as many
+    tasks and files as its data needs, not one per partition of a state store.
     """
     words = lines.select(F.explode(split_tokens("value")).alias("word"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    q = _run(counts.writeStream.outputMode("complete").foreachBatch(_batch_sink(out_root)), checkpoint)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        earlier = latest_snapshot(batch.sparkSession, out_root, before=batch_id)
+        if earlier is not None:
+            held = batch.sparkSession.read.schema(WORD_COUNT_SCHEMA).parquet(earlier[1])
+            counts = held.unionByName(counts).groupBy("word").agg(F.sum("n").alias("n"))
+        write_snapshot(counts, out_root, seq=batch_id)
+
+    q = _run(words.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
     if wait:
         q.awaitTermination()
     return q
 
 
-WORD_COUNT_SCHEMA = "word string, n bigint"
-
-
 # -- deduplicated totals -----------------------------------------------------
 
 

@@ -93,3 +93,26 @@ def test_lookup_join_appends_each_row_once(spark):
     assert got.count() == sum(len(f) for f in FILES)
     assert {r["right_value"] for r in got.filter("key = 7").collect()} == {"new"}
     assert all(r["right_version"] is None for r in got.filter("key IS NULL OR key = 8").collect())
+
+
+def test_word_count_goes_on_after_a_restart(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, out = f"{root}/src", f"{root}/out"
+    os.mkdir(src)
+
+    def count(checkpoint: str, *files: str) -> dict[str, int]:
+        for text in files:
+            with open(f"{src}/{len(os.listdir(src))}.txt", "w") as f:
+                f.write(text)
+            stamp = time.time() - 100 + len(os.listdir(src))
+            os.utime(f"{src}/{len(os.listdir(src)) - 1}.txt", (stamp, stamp))
+        lines = spark.readStream.format("text").option("maxFilesPerTrigger", 1).load(f"{src}/*.txt")
+        return dict(map(tuple, jobs.run_word_count(lines, out, checkpoint).collect()))
+
+    assert count(f"{root}/first", "a b a\n", "b  c\n") == {"a": 2, "b": 2, "": 1, "c": 1}
+    want = {"a": 3, "b": 2, "": 2, "c": 1}
+    assert count(f"{root}/first", "a\n\n") == want
+    # Without its progress the stream runs every batch again: each finds its counts written.
+    assert count(f"{root}/again") == want
+    # The counts themselves are the state: no store with files per partition and batch.
+    assert not os.path.exists(f"{root}/first/state")
