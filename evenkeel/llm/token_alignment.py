@@ -264,26 +264,25 @@ def _blocks(make: Callable[[], TokenizerPair]) -> Callable[[Iterator[pa.RecordBa
     return pack
 
 
-def _texts_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks with the corpus-wide ``counts`` and ``best`` of their pairs back to one row per text."""
-    for batch in batches:
-        for k in range(batch.num_rows):
-            held = pa.ipc.open_stream(batch.column("packed")[k].as_buffer()).read_next_batch()
-            row = {c: held.column(c)[0].values for c in held.schema.names}
-            n, link = row["n_links"].to_numpy(), row["links"].to_numpy()
-            totals = batch.column("totals")[k].values.flatten()
-            # Sums over each word's links, then over each text's words.
-            at = np.repeat(np.arange(len(n)), n)
-            per_word = {c: row[c].to_numpy() for c in ("n_a", "n_b", "n_groups", "n_links")}
-            for name, column in (("n_best", totals[2]), ("count_sum", totals[1])):
-                per_word[name] = _sums(column.to_numpy()[link], at, len(n))
-            words = row["words"].flatten().to_numpy()
-            edges = row["words"].offsets.to_numpy() - row["words"].offsets[0].as_py()
-            sums = {c: np.diff(np.concatenate([[0], np.cumsum(v[words], dtype=np.int64)])[edges]) for c, v in per_word.items()}
-            groups = row["groups"].to_pylist()
-            texts = ["".join([groups[w] for w in words[s:e].tolist()])[:-1] for s, e in zip(edges, edges[1:], strict=False)]
-            found = pa.RecordBatch.from_pydict({"doc_id": row["ids"], "groups": pa.array(texts, pa.string()), **sums})
-            yield from (found.slice(i, ROWS_AT_ONCE) for i in range(0, len(texts), ROWS_AT_ONCE))
+def _texts_of_block(blocks: pa.Table, totals: pa.Table) -> pa.Table:
+    """One block with the corpus-wide counts ``n`` and ``best`` of its pairs back to one row per text."""
+    held = pa.ipc.open_stream(blocks.column("packed")[0].as_buffer()).read_next_batch()
+    row = {c: held.column(c)[0].values for c in held.schema.names}
+    n, link = row["n_links"].to_numpy(), row["links"].to_numpy()
+    # Links are numbers of the block's pairs in their order.
+    order = np.argsort(totals.column("pairs").to_numpy())
+    # Sums over each word's links, then over each text's words.
+    at = np.repeat(np.arange(len(n)), n)
+    per_word = {c: row[c].to_numpy() for c in ("n_a", "n_b", "n_groups", "n_links")}
+    for name, column in (("n_best", "best"), ("count_sum", "n")):
+        per_word[name] = _sums(totals.column(column).to_numpy()[order][link], at, len(n))
+    words = row["words"].flatten().to_numpy()
+    edges = row["words"].offsets.to_numpy() - row["words"].offsets[0].as_py()
+    sums = {c: np.diff(np.concatenate([[0], np.cumsum(v[words], dtype=np.int64)])[edges]) for c, v in per_word.items()}
+    groups = row["groups"].to_pylist()
+    texts = ["".join([groups[w] for w in words[s:e].tolist()])[:-1] for s, e in zip(edges, edges[1:], strict=False)]
+    found = pa.RecordBatch.from_pydict({"doc_id": row["ids"], "groups": pa.array(texts, pa.string()), **sums})
+    return pa.Table.from_batches([found.slice(i, ROWS_AT_ONCE) for i in range(0, len(texts), ROWS_AT_ONCE)])
 
 
 def _sums(values: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
@@ -328,9 +327,7 @@ def align_tokens(docs: DataFrame, a_file: str | Path, b_file: str | Path) -> Dat
     most = counts.groupBy("b").agg(F.max("n").alias("most"))
     totals = counts.join(most, "b").select("pairs", "n", (F.col("n") == F.col("most")).cast("long").alias("best"))
     # A block holds a pair once, so no pair is more frequent here than there are blocks.
-    back = held.select("block", "pairs").join(totals, "pairs").groupBy("block")
-    back = back.agg(F.sort_array(F.collect_list(F.struct("pairs", "n", "best"))).alias("totals"))
-    joined = blocks.select("block", "packed").join(back, "block", "left")
-    empty = F.from_json(F.lit("[]"), "array<struct<pairs:long,n:long,best:long>>")
+    back = held.select(F.col("block").alias("of"), "pairs").join(totals, "pairs")
     result = f"doc_id {kind}, groups string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
-    return joined.withColumn("totals", F.coalesce("totals", empty)).mapInArrow(_texts_of_blocks, result)
+    # Blocks go to Python one by one: many at once would fill the memory of a task.
+    return blocks.select("block", "packed").groupBy("block").cogroup(back.groupBy("of")).applyInArrow(_texts_of_block, result)

@@ -74,6 +74,12 @@ def test_empty_table_and_rows_without_id(spark):
     assert sorted((r.doc_id or "", r.n_a) for r in twice.collect()) == [("", 0), ("", 2), ("a", 2), ("a", 2)]
 
 
+def test_blocks_go_to_python_one_by_one(spark):
+    aligned = align_tokens(spark.createDataFrame([(1, "one word")], "doc_id long, text string"), *FILES)
+    plan = aligned._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "MapInArrow _" not in plan and "collect_list" not in plan
+
+
 def test_groups_break_where_a_start_reaches_the_furthest_end():
     start, end = np.array([0, 2, 5, 0, 3, 5]), np.array([2, 5, 6, 3, 5, 6])
     assert coalesce(start, end, np.array([0, 0, 0, 1, 1, 1])).tolist() == [0, 0, 1, 0, 0, 1]
