@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.operators import aggregate as agg
-from evenkeel.operators.join import broadcast_join
+from evenkeel.operators.join import sized_salted_join
 from evenkeel.operators.records import dedup_records
 from evenkeel.session import input_tag, job_dir
 from evenkeel.sources.sink import complete_snapshots, write_snapshot, write_table
@@ -197,7 +197,7 @@ def refresh_stored_join(records: DataFrame, attributes: DataFrame, state_root: s
 def _with_newer(rows: DataFrame, attributes: DataFrame) -> DataFrame:
     """``rows`` with their key's attribute from ``attributes`` where its version is higher than theirs."""
     newer = attributes.select("key", F.col("version").alias("__version"), F.col("value").alias("__value"), F.to_date("updated_at").alias("__updated"))
-    both = broadcast_join(rows, newer, "key", "left")
+    both = sized_salted_join(rows, newer, "key", "left")
     takes = F.col("__version") > F.coalesce("right_version", F.col("__version") - 1)
     changes = {"right_value": "__value", "updated": "__updated", "right_version": "__version"}
     return both.select(*[F.when(takes, F.col(changes[c])).otherwise(F.col(c)).alias(c) if c in changes else F.col(c) for c in rows.columns])

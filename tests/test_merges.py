@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.operators.profile import skew_profile
-from evenkeel.plans.merges import _of_days, merge_current_values, merge_key_totals, refresh_stored_join, stored_join_by_day
+from evenkeel.plans.merges import _of_days, _with_newer, merge_current_values, merge_key_totals, refresh_stored_join, stored_join_by_day
 from evenkeel.plans.sql import sql_text
 from evenkeel.session import job_dir
 from evenkeel.sources.sink import list_dir, write_snapshot
@@ -86,3 +86,15 @@ def test_stored_join_goes_on_after_a_stop_and_takes_late_changes(spark, odd):
 
 def test_stored_join_over_the_tables(spark, sf001):
     assert_same(stored_join_by_day(spark, sf001), duck(sf001), sql_text("stored_join"))
+
+
+def test_stored_join_sends_no_attributes_through_the_driver(spark):
+    """The attributes grow with the data, so they meet the records by a shuffle, never by a broadcast."""
+    held = "rec_id bigint, key bigint, right_version bigint, right_value string, updated date"
+    rows = spark.createDataFrame([(1, 7, None, None, None), (2, None, None, None, None), (3, 8, 5, "kept", None)], held)
+    attributes = spark.createDataFrame([(7, 1, "new", None), (8, 4, "old", None)], "key bigint, version bigint, value string, updated_at timestamp_ntz")
+    joined = _with_newer(rows, attributes)
+    assert sorted((r.rec_id, r.right_value) for r in joined.collect()) == [(1, "new"), (2, None), (3, "kept")]
+    sent = [line for line in joined._jdf.queryExecution().optimizedPlan().toString().splitlines() if "strategy=broadcast" in line]
+    assert all("__version" not in line for line in sent)
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
